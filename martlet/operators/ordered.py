@@ -161,3 +161,56 @@ def running_total_through_ties(df: DataFrame, value: str, measure: str, out_col:
            .join(F.broadcast(offsets), _PID))
     total = F.col("_rt_local") + F.coalesce(F.col(_OFF), F.lit(0))
     return out.withColumn(out_col, total).drop(_PID, "_rt_local", _OFF)
+
+
+def scan_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                       running_sum: str | None = None, sum_out: str = "running_sum",
+                       lag: str | None = None, lag_out: str = "previous",
+                       partitions: int | None = None) -> DataFrame:
+    """Per-group running sum (ROWS frame) and/or previous value, skew-safe.
+
+    Equivalent to ``sum(running_sum) OVER (PARTITION BY group ORDER BY order
+    ROWS UNBOUNDED PRECEDING)`` and ``lag(lag) OVER (PARTITION BY group ORDER
+    BY order)``, but a group never has to fit in one task: rows are range
+    partitioned on (group, order), so a hot group is spread over several
+    partitions.  Each (partition, group) chunk is scanned locally; the chunk
+    totals and chunk-last values, one row per chunk, are then carried over to
+    the later chunks of the same group.  ``order`` columns sort ascending and
+    should make the order unique when the result must be reproducible.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    gkey = "_scan_g"
+    keyed = df.withColumn(gkey, F.struct(*[F.col(g) for g in group]))
+    sort = [F.col(gkey).asc_nulls_first()] + [F.col(o).asc_nulls_first() for o in order]
+    ranged = (keyed.repartitionByRange(_partition_count(df, partitions), *sort)
+              .checkpoint(eager=True)
+              .withColumn(_PID, F.spark_partition_id()))
+    local = Window.partitionBy(_PID, gkey).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    out = ranged.withColumn("_scan_first", F.row_number().over(local) == 1)
+    chunk_aggs = []
+    if running_sum:
+        out = out.withColumn("_scan_sum", F.sum(running_sum).over(
+            local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        chunk_aggs.append(F.sum(running_sum).alias("_chunk_sum"))
+    if lag:
+        out = out.withColumn("_scan_lag", F.lag(lag).over(local))
+        chunk_aggs.append(F.max_by(lag, F.struct(*order)).alias("_chunk_last"))
+    chunks = ranged.groupBy(_PID, gkey).agg(*chunk_aggs)
+    # A group spans at most a few partitions, so these windows are tiny.
+    earlier = Window.partitionBy(gkey).orderBy(_PID)
+    carry_cols = [F.col(_PID), F.col(gkey)]
+    if running_sum:
+        carry_cols.append(F.sum("_chunk_sum").over(
+            earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_sum"))
+    if lag:
+        carry_cols.append(F.lag("_chunk_last").over(earlier).alias("_carry_last"))
+    carry = chunks.select(*carry_cols)
+    out = out.join(carry, [_PID, gkey], "left")
+    if running_sum:
+        out = out.withColumn(sum_out, F.col("_scan_sum") + F.coalesce(F.col("_carry_sum"), F.lit(0)))
+    if lag:
+        out = out.withColumn(lag_out, F.when(F.col("_scan_first"), F.col("_carry_last"))
+                             .otherwise(F.col("_scan_lag")))
+    return out.drop(_PID, gkey, "_scan_first", "_scan_sum", "_scan_lag",
+                    "_carry_sum", "_carry_last")
