@@ -214,3 +214,20 @@ def scan_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
                              .otherwise(F.col("_scan_lag")))
     return out.drop(_PID, gkey, "_scan_first", "_scan_sum", "_scan_lag",
                     "_carry_sum", "_carry_last")
+
+
+def row_number_within(df: DataFrame, group: str, order: Sequence[Column | str], out_col: str,
+                      partitions: int | None = None) -> DataFrame:
+    """``row_number() OVER (PARTITION BY group ORDER BY order)`` for large groups.
+
+    The rows are numbered globally in (group, order) with range-partitioned
+    positions, then each group's first position is subtracted, so one group
+    with a large share of the rows is spread over several tasks.  ``order``
+    should make the numbering unique (add a tie-break key).
+    """
+    ordered = positions(df, [F.col(group).asc_nulls_first(), *_as_columns(order)], "_rn_pos",
+                        partitions)
+    starts = ordered.groupBy(group).agg(F.min("_rn_pos").alias("_rn_start"))
+    out = ordered.join(starts, ordered[group].eqNullSafe(starts[group])).drop(starts[group])
+    return out.select(*df.columns,
+                      (F.col("_rn_pos") - F.col("_rn_start") + 1).cast("int").alias(out_col))
