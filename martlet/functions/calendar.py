@@ -19,6 +19,11 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def calendar_date_key(ts: Column, start: dt.date = CALENDAR_START,
                       end: dt.date = CALENDAR_END) -> Column:
     """date_key of the UTC day of ``ts``; null outside [start, end].
@@ -26,7 +31,7 @@ def calendar_date_key(ts: Column, start: dt.date = CALENDAR_START,
     No join with the date dimension is needed: the dimension holds exactly
     one row per day of the same range, so every non-null key exists there.
     """
-    day = F.to_date(ts)
+    day = utc_day(ts)
     inside = day.between(F.lit(start), F.lit(end))
     return F.when(inside, date_key(day))
 

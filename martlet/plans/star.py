@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.calendar import (CALENDAR_END, CALENDAR_START,
@@ -67,6 +67,40 @@ class StarParams:
     seasonal_categories: tuple[str, ...] = field(default_factory=tuple)
 
 
+def add_measures(lines: DataFrame, params: StarParams) -> DataFrame:
+    """Money measures and date_key of accepted lines that carry ``quantity``.
+
+    gross = quantity x price; discount = gross x rate (rate taken to four
+    decimals, null as 0) rounded half-to-even to cents; net = gross -
+    discount; cost = net x cost factor rounded half-to-even; profit = net -
+    cost.  All exact decimal arithmetic.
+    """
+    gross = (F.col("quantity") * F.col("price")).cast(MONEY)
+    rate = F.coalesce(F.col("discount_rate").try_cast("decimal(10,4)"), F.lit(0).cast("decimal(10,4)"))
+    discount = cents_half_even(F.col("gross_amount") * rate)
+    net = (F.col("gross_amount") - F.col("discount_amount")).cast(MONEY)
+    cost = cents_half_even(F.col("net_amount") * F.lit(params.cost_factor))
+    profit = (F.col("net_amount") - F.col("cost_amount")).cast(MONEY)
+    return (lines.withColumn("gross_amount", gross)
+            .withColumn("discount_amount", discount)
+            .withColumn("net_amount", net)
+            .withColumn("cost_amount", cost)
+            .withColumn("profit_amount", profit)
+            .withColumn("date_key", calendar_date_key(
+                F.col("order_purchase_timestamp"), params.calendar_start, params.calendar_end)))
+
+
+def reject_reason(conflicting: Column, product_id: Column, price: Column) -> Column:
+    """First failed check of a line, or null when the line is accepted.
+
+    ``conflicting`` is null when no order row has the line's order_id.
+    """
+    return (F.when(conflicting.isNull(), F.lit("missing_order"))
+            .when(conflicting, F.lit("conflicting_order"))
+            .when(product_id.isNull(), F.lit("null_product"))
+            .when(price.isNull() | (price <= 0), F.lit("bad_price")))
+
+
 class Star:
     """Star tables derived lazily from the six raw exports.
 
@@ -161,6 +195,15 @@ class Star:
         key = F.row_number().over(Window.orderBy("payment_type")).cast("long")
         return types.select(key.alias("payment_key"), "payment_type")
 
+    def shipping_keys(self) -> DataFrame:
+        """order_id -> shipping_key without the freight attributes.
+
+        Same keys as ``dim_shipping`` (both number the consistent orders by
+        order_id), but built from the orders alone.
+        """
+        ids = self.consistent_orders.select("order_id")
+        return sequence_numbers(ids, ["order_id"], "shipping_key")
+
     @cached_property
     def dim_shipping(self) -> DataFrame:
         freight = (self.raw["order_lines"].groupBy("order_id")
@@ -203,12 +246,8 @@ class Star:
         orders = self.order_versions.select(
             "order_id", "conflicting", "customer_id", "order_purchase_timestamp")
         j = distinct.join(orders, "order_id", "left")
-        price = F.col("price")
-        reason = (F.when(F.col("conflicting").isNull(), F.lit("missing_order"))
-                  .when(F.col("conflicting"), F.lit("conflicting_order"))
-                  .when(F.col("product_id").isNull(), F.lit("null_product"))
-                  .when(price.isNull() | (price <= 0), F.lit("bad_price")))
-        return j.withColumn("reason", reason)
+        return j.withColumn("reason", reject_reason(F.col("conflicting"), F.col("product_id"),
+                                                    F.col("price")))
 
     @cached_property
     def rejected_lines(self) -> DataFrame:
@@ -221,27 +260,17 @@ class Star:
         ok = self.checked_lines.where(F.col("reason").isNull())
         same_product = Window.partitionBy("order_id", "product_id")
         quantity = F.count(F.lit(1)).over(same_product).cast("int")
-        gross = (F.col("quantity") * F.col("price")).cast(MONEY)
-        rate = F.coalesce(F.col("discount_rate").try_cast("decimal(10,4)"), F.lit(0).cast("decimal(10,4)"))
-        discount = cents_half_even(F.col("gross_amount") * rate)
-        net = (F.col("gross_amount") - F.col("discount_amount")).cast(MONEY)
-        cost = cents_half_even(F.col("net_amount") * F.lit(self.params.cost_factor))
-        profit = (F.col("net_amount") - F.col("cost_amount")).cast(MONEY)
-        return (ok.withColumn("quantity", quantity)
-                .withColumn("gross_amount", gross)
-                .withColumn("discount_amount", discount)
-                .withColumn("net_amount", net)
-                .withColumn("cost_amount", cost)
-                .withColumn("profit_amount", profit)
-                .withColumn("date_key", calendar_date_key(
-                    F.col("order_purchase_timestamp"), self.params.calendar_start,
-                    self.params.calendar_end)))
+        return add_measures(ok.withColumn("quantity", quantity), self.params)
 
-    @cached_property
-    def fact(self) -> DataFrame:
-        f = self.fact_lines
-        # Order-keyed lookups first, while the lines are still hash
-        # partitioned by order_id.
+    def lookup_keys(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Add the dimension keys to measured lines; output has the fact columns.
+
+        ``keep`` names extra input columns to carry along after the fact
+        columns.
+
+        Order-keyed lookups come first, while the lines are still hash
+        partitioned by order_id.
+        """
         ship = self.dim_shipping.select("order_id", "shipping_key")
         pay = (self.payments_per_order.select("order_id", "payment_type")
                .join(F.broadcast(self.dim_payments), "payment_type", "left")
@@ -251,11 +280,15 @@ class Star:
                 .join(F.broadcast(self.dim_category.select("product_category", "category_key")),
                       "product_category", "left")
                 .select("product_id", "product_key", "category_key"))
-        out = (f.join(ship, "order_id", "left")
+        out = (lines.join(ship, "order_id", "left")
                .join(pay, "order_id", "left")
                .join(cust, "customer_id", "left")
                .join(prod, "product_id", "left"))
-        return out.select(*STAR_SCHEMAS["fact_order_line"].names)
+        return out.select(*STAR_SCHEMAS["fact_order_line"].names, *keep)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.lookup_keys(self.fact_lines)
 
     def tables(self) -> dict[str, DataFrame]:
         """All star tables by name (lazy)."""
