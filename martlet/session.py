@@ -69,3 +69,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="martlet-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, source: str, job: str) -> str:
+    """Output/work folder of ``job`` run over ``source`` when the caller names none.
+
+    Under ``spark.martlet.output.dir`` if set, else under the shared
+    checkpoint location; one stable folder per (source, job), so running a
+    job again resumes or replaces its own earlier output.
+    """
+    import hashlib
+
+    base = spark.conf.get("spark.martlet.output.dir", None)
+    if not base:
+        base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = base.rstrip("/") + "/martlet"
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{base.rstrip('/')}/{job}/{digest}"

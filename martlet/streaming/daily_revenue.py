@@ -19,8 +19,8 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
 
 from martlet.functions.calendar import utc_day
 from martlet.plans.star import Star, StarParams, add_measures
-from martlet.session import checkpoint_dir
-from martlet.sources.raw import read_raw_tables
+from martlet.session import checkpoint_dir, job_folder
+from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES
 from martlet.streaming.common import (latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
@@ -78,3 +78,10 @@ def daily_totals(spark: SparkSession, work_root: str) -> DataFrame:
     return latest.groupBy("purchase_date").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("line_count").cast("long").alias("line_count"))
+
+
+def daily_revenue_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream ``raw_root``'s order lines into day totals and return them."""
+    work = job_folder(spark, raw_root, "daily_revenue")
+    run_daily_revenue(spark, raw_path(raw_root, "order_lines"), raw_root, work)
+    return daily_totals(spark, work)

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructField, StructType
 
 from martlet.operators.ordered import positions
 from martlet.plans.star import Star, StarParams, add_measures, reject_reason
-from martlet.session import checkpoint_dir
-from martlet.sources.raw import read_raw_tables
+from martlet.session import checkpoint_dir, job_folder
+from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES, STAR_SCHEMAS
 from martlet.streaming.common import (latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
@@ -110,3 +110,10 @@ def current_rejects(spark: SparkSession, work_root: str) -> DataFrame:
     return _latest(spark, work_root).where(F.col("reason").isNotNull()) \
         .select(*STAR_SCHEMAS["rejected_lines"].names)
 
+
+
+def fact_ingest_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream ``raw_root``'s order lines into the fact and return the current fact."""
+    work = job_folder(spark, raw_root, "fact_ingest")
+    run_fact_ingest(spark, raw_path(raw_root, "order_lines"), raw_root, work)
+    return current_fact(spark, work)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from martlet.session import job_folder
+from martlet.sources.raw import raw_path
 from martlet.sources.schemas import SHOP_ORDERS
 from martlet.streaming.common import (latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
@@ -57,3 +59,10 @@ def conflicting_orders(spark: SparkSession, work_root: str) -> DataFrame:
     return latest.where(F.size("versions") > 1).select(
         "order_id", F.explode("versions").alias("_v")).select(
         "order_id", *[F.col("_v")[f.name].alias(f.name) for f in VERSION_FIELDS])
+
+
+def order_dedupe_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Stream ``raw_root``'s order exports and return the clean orders."""
+    work = job_folder(spark, raw_root, "order_dedupe")
+    run_order_dedupe(spark, raw_path(raw_root, "shop_orders"), work)
+    return clean_orders(spark, work)
