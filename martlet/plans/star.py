@@ -36,6 +36,7 @@ from martlet.functions.text import (ascii_fold, blank_to_null,
                                     title_after_non_letter, words_capitalized)
 from martlet.operators.ordered import sequence_numbers
 from martlet.operators.versions import key_versions
+from martlet.session import checkpoint_dir
 from martlet.sources.raw import read_raw_tables
 from martlet.sources.schemas import MONEY, ORDER_LINES, STAR_SCHEMAS
 from martlet.sources.sinks import read_published
@@ -108,9 +109,11 @@ class Star:
     schemas.  Each property is built once per object.
     """
 
-    def __init__(self, raw: dict[str, DataFrame], params: StarParams | None = None):
+    def __init__(self, raw: dict[str, DataFrame], params: StarParams | None = None,
+                 materialize: bool = False):
         self.raw = raw
         self.params = params or StarParams()
+        self.materialize = materialize
         self.spark: SparkSession = next(iter(raw.values())).sparkSession
 
     # ------------------------------------------------------------ orders
@@ -288,7 +291,17 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.lookup_keys(self.fact_lines)
+        """The order-line fact.
+
+        With ``materialize`` the fact is checkpointed to the reliable folder on
+        first use, so every analytic of the session starts from the stored
+        fact instead of re-validating the raw exports.
+        """
+        fact = self.lookup_keys(self.fact_lines)
+        if self.materialize:
+            checkpoint_dir(self.spark)
+            fact = fact.checkpoint(eager=True)
+        return fact
 
     def tables(self) -> dict[str, DataFrame]:
         """All star tables by name (lazy)."""
@@ -350,15 +363,16 @@ _STARS: dict[tuple[int, str], Star] = {}
 def star_from_raw(spark: SparkSession, raw_root: str, params: StarParams | None = None) -> Star:
     """The star over the raw exports under ``raw_root``.
 
-    One Star object is kept per session and folder, so the keyed dimensions
-    (checkpointed once) are shared by every analytic run in the session.
+    One Star object is kept per session and folder, and its fact is
+    materialised once, so the keyed dimensions and the fact are shared by
+    every analytic run in the session.
     """
     if params is not None:
-        return Star(read_raw_tables(spark, raw_root), params)
+        return Star(read_raw_tables(spark, raw_root), params, materialize=True)
     key = (id(spark._jsparkSession), raw_root)
     star = _STARS.get(key)
     if star is None:
-        star = Star(read_raw_tables(spark, raw_root))
+        star = Star(read_raw_tables(spark, raw_root), materialize=True)
         _STARS[key] = star
     return star
 
