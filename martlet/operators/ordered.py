@@ -15,8 +15,8 @@ rows.  The operators here compute the same values in parallel:
 4. broadcast the offsets (their size is the partition count, a setting, not
    the data) and add them to each row's position inside its partition.
 
-Ties are handled with windows partitioned by the order value itself; the
-range layout already satisfies that clustering, so no further shuffle runs.
+Ties (for ranks) share the first position of their run, found with a
+partial aggregation per order value and joined back.
 """
 
 from __future__ import annotations
@@ -117,9 +117,13 @@ def rank(df: DataFrame, value: str, out_col: str, descending: bool = True,
         ranked = positions(distinct, order, "_rk_pos", partitions)
     else:
         ranked = positions(df, order, "_rk_pos", partitions)
-        # Ties share the first position of their run; the range layout
-        # already clusters equal keys, so this window adds no shuffle.
-        ranked = ranked.withColumn("_rk_pos", F.min("_rk_pos").over(Window.partitionBy(*keys)))
+        # Ties share the first position of their run.  A partial aggregate
+        # (one row per tie value and task) plus a join keeps a value shared
+        # by very many rows out of a single window partition.
+        first = ranked.groupBy(*keys).agg(F.min("_rk_pos").alias("_rk_first"))
+        cond = [ranked[k].eqNullSafe(first[k]) for k in keys]
+        ranked = ranked.join(first, cond).drop(*[first[k] for k in keys]) \
+            .withColumn("_rk_pos", F.col("_rk_first")).drop("_rk_first")
     if group:
         starts = ranked.groupBy(group).agg(F.min("_rk_pos").alias("_rk_start"))
         # One row per group: small by construction.

@@ -32,11 +32,10 @@ def key_versions(df: DataFrame, keys: Sequence[str], flag: str = "conflicting")
 def distinct_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``copies`` (rows) and ``distinct_versions`` (distinct whole rows).
 
-    Rows are first reduced to distinct rows within the key's partition, so
-    the count of versions needs no second shuffle.
+    Rows are first counted per distinct row with map-side partial
+    aggregation, so a row repeated many times travels as one row per task.
     """
     others = [c for c in df.columns if c not in keys]
-    counted = (df.repartition(*keys)
-               .groupBy(*keys, *others).agg(F.count(F.lit(1)).alias("_n")))
+    counted = df.groupBy(*keys, *others).agg(F.count(F.lit(1)).alias("_n"))
     return counted.groupBy(*keys).agg(F.sum("_n").cast("long").alias("copies"),
                                       F.count(F.lit(1)).cast("long").alias("distinct_versions"))

@@ -5,9 +5,10 @@ checkpointed once by the ordered-position operator):
 
 * orders are reduced to one row per order_id in a single map-side-combined
   aggregation that also flags order ids re-sent with different values;
-* order lines are hash-partitioned by order_id once; their de-duplication,
-  the join with orders, the per-(order, product) quantity window and the
-  joins with per-order payments and shipping all reuse that partitioning;
+* order lines are de-duplicated with a map-side-combined aggregation (a
+  line re-sent many times collapses inside each task), then joined with the
+  orders by order_id; the per-(order, product) quantity window and the
+  order-keyed lookups reuse that order_id partitioning;
 * surrogate keys of the large dimensions (products, customers, shipping)
   are dense 1..n in natural-key order via range partitioning plus
   broadcast partition offsets -- never a single-partition window;
@@ -226,9 +227,9 @@ class Star:
     def payments_per_order(self) -> DataFrame:
         """Per order: first non-null payment type, payment count and total."""
         pay = self.raw["order_payments"]
-        # Hash by order_id once: the row de-duplication and the per-order
-        # aggregate both reuse that layout.
-        distinct = pay.repartition("order_id").dropDuplicates()
+        # Both steps aggregate map-side first, so repeated copies of a
+        # payment never travel as a group.
+        distinct = pay.dropDuplicates()
         first_type = F.min(F.when(F.col("payment_type").isNotNull(),
                                   F.struct("payment_sequential", "payment_type")))
         return distinct.groupBy("order_id").agg(
@@ -244,8 +245,9 @@ class Star:
         distinct per line and reproducible for the same input files.
         """
         lines = self.raw["order_lines"].withColumn("fact_id", F.monotonically_increasing_id())
-        distinct = (lines.repartition("order_id")
-                    .groupBy(*ORDER_LINES.names).agg(F.min("fact_id").alias("fact_id")))
+        # Partial aggregation collapses repeated copies inside each task
+        # before anything is shuffled, however many copies one line has.
+        distinct = lines.groupBy(*ORDER_LINES.names).agg(F.min("fact_id").alias("fact_id"))
         orders = self.order_versions.select(
             "order_id", "conflicting", "customer_id", "order_purchase_timestamp")
         j = distinct.join(orders, "order_id", "left")
@@ -303,6 +305,18 @@ class Star:
             fact = fact.checkpoint(eager=True)
         return fact
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every star table as a temporary view for ``spark.sql``.
+
+        Returns the view names (``dim_date``, ..., ``fact_order_line``), so
+        SQL written against the star runs unchanged on the same DataFrames.
+        """
+        names = []
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def tables(self) -> dict[str, DataFrame]:
         """All star tables by name (lazy)."""
         return {"dim_date": self.dim_date, "dim_products": self.dim_products,

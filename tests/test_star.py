@@ -52,3 +52,12 @@ def test_dimension_keys_dense(built):
         df = getattr(star, dim)
         stats = df.agg(F.min(key), F.max(key), F.count(F.lit(1)), F.countDistinct(key)).first()
         assert stats[0] == 1 and stats[1] == stats[2] == stats[3], dim
+
+
+def test_views_answer_sql(spark, data_dir):
+    star = Star(read_raw_tables(spark, f"{data_dir}/sf0.001"))
+    names = star.register_views(prefix="t_")
+    assert "t_fact_order_line" in names
+    total = spark.sql("SELECT sum(net_amount) FROM t_fact_order_line f "
+                      "JOIN t_dim_date d ON d.date_key = f.date_key").first()[0]
+    assert total == star.fact.join(star.dim_date, "date_key").agg(F.sum("net_amount")).first()[0]
