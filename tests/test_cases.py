@@ -212,3 +212,12 @@ def test_city_names_folded_to_ascii(spark):
     star = star_of(spark, customers=[customer(f"c{i}", city=c) for i, c in enumerate(cities)])
     folded = [r["customer_city_english"] for r in star.dim_customers.orderBy("customer_id").collect()]
     assert folded == ["Sao Paulo", "Strasse", " ARHUS ", None, "Nandu-Ol"]
+
+
+def test_salted_pairs_equal_unsalted(spark, data_dir):
+    from martlet.plans.star import Star
+    from martlet.sources.raw import read_raw_tables
+    star = Star(read_raw_tables(spark, f"{data_dir}/sf0.001"))
+    plain = recommend.product_pairs(star)
+    salted = recommend.product_pairs(star, chunk=2)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
