@@ -117,6 +117,13 @@ class Star:
         self.materialize = materialize
         self.spark: SparkSession = next(iter(raw.values())).sparkSession
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """``df`` checkpointed when the star materialises its tables."""
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # ------------------------------------------------------------ orders
     @cached_property
     def order_versions(self) -> DataFrame:
@@ -177,9 +184,10 @@ class Star:
         # Categories are a fixed vocabulary (tens of rows), so a plain
         # ordered window over them stays small at any data size.
         key = F.row_number().over(Window.orderBy("product_category")).cast("long")
-        return (cats.crossJoin(F.broadcast(mode))
-                .select(key.alias("category_key"), "product_category",
-                        fixed.alias("parent_category"), seasonal.cast("int").alias("seasonal_flag")))
+        dim = (cats.crossJoin(F.broadcast(mode))
+               .select(key.alias("category_key"), "product_category",
+                       fixed.alias("parent_category"), seasonal.cast("int").alias("seasonal_flag")))
+        return self._stored(dim)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -197,7 +205,7 @@ class Star:
                  .select("payment_type").distinct())
         # Payment types are a small vocabulary; the ordered window is tiny.
         key = F.row_number().over(Window.orderBy("payment_type")).cast("long")
-        return types.select(key.alias("payment_key"), "payment_type")
+        return self._stored(types.select(key.alias("payment_key"), "payment_type"))
 
     def shipping_keys(self) -> DataFrame:
         """order_id -> shipping_key without the freight attributes.
@@ -295,15 +303,12 @@ class Star:
     def fact(self) -> DataFrame:
         """The order-line fact.
 
-        With ``materialize`` the fact is checkpointed to the reliable folder on
-        first use, so every analytic of the session starts from the stored
-        fact instead of re-validating the raw exports.
+        With ``materialize`` the fact (like the small vocabulary dimensions)
+        is checkpointed to the reliable folder on first use, so every
+        analytic of the session starts from the stored fact instead of
+        re-validating the raw exports.
         """
-        fact = self.lookup_keys(self.fact_lines)
-        if self.materialize:
-            checkpoint_dir(self.spark)
-            fact = fact.checkpoint(eager=True)
-        return fact
+        return self._stored(self.lookup_keys(self.fact_lines))
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every star table as a temporary view for ``spark.sql``.
