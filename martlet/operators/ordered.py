@@ -125,10 +125,9 @@ def rank(df: DataFrame, value: str, out_col: str, descending: bool = True,
         ranked = ranked.join(first, cond).drop(*[first[k] for k in keys]) \
             .withColumn("_rk_pos", F.col("_rk_first")).drop("_rk_first")
     if group:
+        # One row per group; AQE broadcasts it when the measured size allows.
         starts = ranked.groupBy(group).agg(F.min("_rk_pos").alias("_rk_start"))
-        # One row per group: small by construction.
-        ranked = ranked.join(F.broadcast(starts),
-                             ranked[group].eqNullSafe(starts[group])).drop(starts[group])
+        ranked = ranked.join(starts, ranked[group].eqNullSafe(starts[group])).drop(starts[group])
     else:
         ranked = ranked.withColumn("_rk_start", F.lit(0))
     ranked = ranked.withColumn(out_col, (F.col("_rk_pos") - F.col("_rk_start") + 1).cast("int")) \

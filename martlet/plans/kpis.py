@@ -104,6 +104,22 @@ def headline_metrics(star) -> DataFrame:
                                        "profit_margin")
 
 
+def headline_text(star, currency: str = "$") -> DataFrame:
+    """The headline figures as display text: currency with thousands
+    separators and two decimals, rates as percentages with two decimals."""
+    h = headline_metrics(star)
+
+    def cash(c: str) -> F.Column:
+        return F.concat(F.lit(currency), F.format_number(F.col(c), 2))
+
+    def pct(c: str) -> F.Column:
+        return F.concat(F.format_number(F.col(c), 2), F.lit("%"))
+
+    return h.select(cash("revenue").alias("revenue"), cash("profit").alias("profit"),
+                    cash("aov").alias("aov"), pct("repeat_purchase_rate").alias("repeat_purchase_rate"),
+                    pct("profit_margin").alias("profit_margin"))
+
+
 def payment_type_revenue(star) -> DataFrame:
     """Lines, revenue, profit and revenue share per payment type of the order."""
     per_key = star.fact.groupBy("payment_key").agg(

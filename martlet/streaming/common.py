@@ -24,6 +24,10 @@ from martlet.sources.sinks import current_version, write_table
 
 BATCH_COL = "batch_id"
 
+# Version of the snapshot-log layout; default work folders carry it, so a
+# changed layout starts a fresh stream instead of misreading an old log.
+LOG_FORMAT = "v1"
+
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from martlet.plans.star import Star, StarParams, add_measures
 from martlet.session import checkpoint_dir, job_folder
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES
-from martlet.streaming.common import (latest_snapshots, read_log, run_available,
+from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
 LATENESS = "7 days"
@@ -82,6 +82,6 @@ def daily_totals(spark: SparkSession, work_root: str) -> DataFrame:
 
 def daily_revenue_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order lines into day totals and return them."""
-    work = job_folder(spark, raw_root, "daily_revenue")
+    work = job_folder(spark, raw_root, f"daily_revenue-{LOG_FORMAT}")
     run_daily_revenue(spark, raw_path(raw_root, "order_lines"), raw_root, work)
     return daily_totals(spark, work)

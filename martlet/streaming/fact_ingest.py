@@ -22,7 +22,7 @@ from martlet.plans.star import Star, StarParams, add_measures, reject_reason
 from martlet.session import checkpoint_dir, job_folder
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES, STAR_SCHEMAS
-from martlet.streaming.common import (latest_snapshots, read_log, run_available,
+from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
 STATIC_TABLES = ("shop_orders", "order_payments", "shop_customers", "shop_products", "category_names")
@@ -114,6 +114,6 @@ def current_rejects(spark: SparkSession, work_root: str) -> DataFrame:
 
 def fact_ingest_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order lines into the fact and return the current fact."""
-    work = job_folder(spark, raw_root, "fact_ingest")
+    work = job_folder(spark, raw_root, f"fact_ingest-{LOG_FORMAT}")
     run_fact_ingest(spark, raw_path(raw_root, "order_lines"), raw_root, work)
     return current_fact(spark, work)

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from martlet.session import job_folder
 from martlet.sources.raw import raw_path
 from martlet.sources.schemas import SHOP_ORDERS
-from martlet.streaming.common import (latest_snapshots, read_log, run_available,
+from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
 VERSION_FIELDS = [f for f in SHOP_ORDERS.fields if f.name != "order_id"]
@@ -63,6 +63,6 @@ def conflicting_orders(spark: SparkSession, work_root: str) -> DataFrame:
 
 def order_dedupe_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order exports and return the clean orders."""
-    work = job_folder(spark, raw_root, "order_dedupe")
+    work = job_folder(spark, raw_root, f"order_dedupe-{LOG_FORMAT}")
     run_order_dedupe(spark, raw_path(raw_root, "shop_orders"), work)
     return clean_orders(spark, work)

@@ -221,3 +221,10 @@ def test_salted_pairs_equal_unsalted(spark, data_dir):
     plain = recommend.product_pairs(star)
     salted = recommend.product_pairs(star, chunk=2)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_headline_text(spark):
+    star = star_of(spark, orders=[order("o1")], lines=[line("o1", 1, price="1234.50"), line("o1", 2, "p2")],
+                   customers=[customer("c1")], products=[product("p1"), product("p2")])
+    row = kpis.headline_text(star).first()
+    assert tuple(row) == ("$1,244.50", "$497.80", "$622.25", "100.00%", "40.00%")

@@ -96,3 +96,49 @@ def test_order_dedupe_withdraws_contradicted_orders(spark, tmp_folder):
     assert sorted(r[0] for r in order_dedupe.clean_orders(spark, work).collect()) == ["a", "c"]
     conflicts = order_dedupe.conflicting_orders(spark, work)
     assert sorted(r["order_status"] for r in conflicts.collect()) == ["delivered", "shipped"]
+
+
+def _write_raw(spark, root, tables):
+    from support import raw_tables
+    for name, df in raw_tables(spark, **tables).items():
+        df.coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def _append_lines(spark, folder, batch, rows):
+    from martlet.sources.schemas import ORDER_LINES
+    spark.createDataFrame(rows, ORDER_LINES).coalesce(1).write.parquet(os.path.join(folder, batch))
+
+
+def test_later_line_corrects_quantity(spark, tmp_folder):
+    from support import customer, line, order, product
+    root = os.path.join(tmp_folder, "raw")
+    _write_raw(spark, root, dict(orders=[order("o1")], customers=[customer("c1")],
+                                 products=[product("p1")]))
+    incoming = os.path.join(tmp_folder, "lines")
+    work = os.path.join(tmp_folder, "work")
+    _append_lines(spark, incoming, "1", [line("o1", 1), line("o1", 1)])
+    fact_ingest.run_fact_ingest(spark, os.path.join(incoming, "*"), root, work)
+    first = fact_ingest.current_fact(spark, work).collect()
+    assert [(r["order_item_id"], r["quantity"]) for r in first] == [(1, 1)]
+    _append_lines(spark, incoming, "2", [line("o1", 2), line("o1", 1)])
+    fact_ingest.run_fact_ingest(spark, os.path.join(incoming, "*"), root, work)
+    rows = sorted((r["order_item_id"], r["quantity"], str(r["gross_amount"]))
+                  for r in fact_ingest.current_fact(spark, work).collect())
+    assert rows == [(1, 2, "20.00"), (2, 2, "20.00")]
+
+
+def test_lines_older_than_the_bound_may_drop(spark, tmp_folder):
+    from support import customer, line, order, product
+    root = os.path.join(tmp_folder, "raw")
+    orders = [order("new", purchase="2018-01-20 10:00:00"), order("old", purchase="2018-01-01 10:00:00"),
+              order("near", purchase="2018-01-18 10:00:00")]
+    _write_raw(spark, root, dict(orders=orders, customers=[customer("c1")], products=[product("p1")]))
+    incoming = os.path.join(tmp_folder, "lines")
+    work = os.path.join(tmp_folder, "work")
+    _append_lines(spark, incoming, "1", [line("new", 1)])
+    daily_revenue.run_daily_revenue(spark, os.path.join(incoming, "*"), root, work)
+    _append_lines(spark, incoming, "2", [line("old", 1), line("near", 1)])
+    daily_revenue.run_daily_revenue(spark, os.path.join(incoming, "*"), root, work)
+    days = {str(r["purchase_date"]): r["line_count"] for r in daily_revenue.daily_totals(spark, work).collect()}
+    assert days["2018-01-20"] == 1 and days["2018-01-18"] == 1
+    assert days.get("2018-01-01", 0) in (0, 1)
