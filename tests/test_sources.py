@@ -41,3 +41,10 @@ def test_unpublished_write_stays_invisible(spark, tmp_folder):
     # never read.
     spark.range(9).write.parquet(os.path.join(tmp_folder, "t", "v-stopped", "parquet"))
     assert read_published(spark, tmp_folder, "t").agg(F.max("id")).first()[0] == 1
+
+
+def test_command_line_lists_analytics(capsys):
+    from martlet.__main__ import analytics, main
+    assert {"revenue", "pareto", "recommend_top4", "null_counts"} <= set(analytics())
+    assert main(["list"]) == 0
+    assert "recommend_top4" in capsys.readouterr().out
