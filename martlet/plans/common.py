@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.plans.star import star_from_raw
+from martlet.session import job_folder
+from martlet.sources.sinks import read_published, write_table
 
 
 def from_raw(analytic: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -23,6 +25,26 @@ def from_raw(analytic: Callable[..., DataFrame]) -> Callable[[SparkSession, str]
     return job
 
 
+def publishing(analytic: Callable[..., DataFrame], table: str,
+               folder: str = "star") -> Callable[[SparkSession, str], DataFrame]:
+    """Like ``from_raw``, but the result is also published as table ``table``.
+
+    The table goes to the job's default output folder (``folder`` names the
+    group it belongs to, the star by default); the returned DataFrame reads
+    the published version back.
+    """
+
+    @functools.wraps(analytic)
+    def job(spark: SparkSession, raw_root: str) -> DataFrame:
+        out = job_folder(spark, raw_root, folder)
+        write_table(analytic(star_from_raw(spark, raw_root)), out, table)
+        return read_published(spark, out, table)
+
+    job.__name__ = f"{analytic.__name__}_job"
+    job.__qualname__ = job.__name__
+    return job
+
+
 def dated(star, columns: tuple[str, ...] = ("full_date", "year", "month")) -> DataFrame:
     """Fact lines with a calendar day, with the chosen date attributes.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martlet.plans.common import from_raw
+from martlet.plans.common import from_raw, publishing
 from martlet.plans.star import STAR_CTES_SQL
 
 
@@ -57,14 +57,15 @@ def payments_per_order(star) -> DataFrame:
     return star.payments_per_order
 
 
-build_date_dim_job = from_raw(build_date_dim)
-build_products_dim_job = from_raw(build_products_dim)
-build_category_dim_job = from_raw(build_category_dim)
-build_customers_dim_job = from_raw(build_customers_dim)
-build_payments_dim_job = from_raw(build_payments_dim)
-build_shipping_dim_job = from_raw(build_shipping_dim)
-build_fact_order_line_job = from_raw(build_fact_order_line)
-quarantine_rejects_job = from_raw(quarantine_rejects)
+# Each build step publishes its table (atomically) and returns it.
+build_date_dim_job = publishing(build_date_dim, "dim_date")
+build_products_dim_job = publishing(build_products_dim, "dim_products")
+build_category_dim_job = publishing(build_category_dim, "dim_category")
+build_customers_dim_job = publishing(build_customers_dim, "dim_customers")
+build_payments_dim_job = publishing(build_payments_dim, "dim_payments")
+build_shipping_dim_job = publishing(build_shipping_dim, "dim_shipping")
+build_fact_order_line_job = publishing(build_fact_order_line, "fact_order_line")
+quarantine_rejects_job = publishing(quarantine_rejects, "rejected_lines")
 payments_per_order_job = from_raw(payments_per_order)
 
 # ------------------------------------------------------------ reference SQL

@@ -22,6 +22,7 @@ from martlet.plans.star import Star, StarParams, add_measures
 from martlet.session import checkpoint_dir, job_folder
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES
+from martlet.sources.sinks import read_published, write_table
 from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
@@ -84,4 +85,5 @@ def daily_revenue_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order lines into day totals and return them."""
     work = job_folder(spark, raw_root, f"daily_revenue-{LOG_FORMAT}")
     run_daily_revenue(spark, raw_path(raw_root, "order_lines"), raw_root, work)
-    return daily_totals(spark, work)
+    write_table(daily_totals(spark, work), f"{work}/tables", "daily_revenue")
+    return read_published(spark, f"{work}/tables", "daily_revenue")

@@ -22,6 +22,7 @@ from martlet.plans.star import Star, StarParams, add_measures, reject_reason
 from martlet.session import checkpoint_dir, job_folder
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES, STAR_SCHEMAS
+from martlet.sources.sinks import read_published, write_table
 from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
@@ -116,4 +117,11 @@ def fact_ingest_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order lines into the fact and return the current fact."""
     work = job_folder(spark, raw_root, f"fact_ingest-{LOG_FORMAT}")
     run_fact_ingest(spark, raw_path(raw_root, "order_lines"), raw_root, work)
-    return current_fact(spark, work)
+    return publish_outputs(spark, work)
+
+
+def publish_outputs(spark: SparkSession, work_root: str) -> DataFrame:
+    """Publish the current fact and rejected lines as tables; return the fact."""
+    write_table(current_rejects(spark, work_root), f"{work_root}/tables", "rejected_lines")
+    write_table(current_fact(spark, work_root), f"{work_root}/tables", "fact_order_line")
+    return read_published(spark, f"{work_root}/tables", "fact_order_line")

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from martlet.session import job_folder
 from martlet.sources.raw import raw_path
 from martlet.sources.schemas import SHOP_ORDERS
+from martlet.sources.sinks import read_published, write_table
 from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
@@ -65,4 +66,7 @@ def order_dedupe_job(spark: SparkSession, raw_root: str) -> DataFrame:
     """Stream ``raw_root``'s order exports and return the clean orders."""
     work = job_folder(spark, raw_root, f"order_dedupe-{LOG_FORMAT}")
     run_order_dedupe(spark, raw_path(raw_root, "shop_orders"), work)
-    return clean_orders(spark, work)
+    # Conflicting orders go to their own side table.
+    write_table(conflicting_orders(spark, work), f"{work}/tables", "conflicting_orders")
+    write_table(clean_orders(spark, work), f"{work}/tables", "orders")
+    return read_published(spark, f"{work}/tables", "orders")
