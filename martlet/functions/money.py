@@ -31,3 +31,14 @@ def percent(numerator: Column, denominator: Column) -> Column:
 def sum_money(amount: Column) -> Column:
     """Exact sum of decimal(18,2) amounts as decimal(38,2)."""
     return F.sum(amount).cast("decimal(38,2)")
+
+
+def mean_of_money(amount: Column, window=None) -> Column:
+    """Mean of exact amounts as a double, independent of summation order.
+
+    The decimal sum is exact, so dividing it (as a double) by the count gives
+    the same value whatever the partitioning, unlike an average of doubles.
+    """
+    total = F.sum(amount) if window is None else F.sum(amount).over(window)
+    count = F.count(amount) if window is None else F.count(amount).over(window)
+    return ratio(total, count)

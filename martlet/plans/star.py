@@ -519,3 +519,14 @@ fact AS (
   LEFT JOIN dim_products p ON p.product_id = f.product_id
   LEFT JOIN dim_category cat ON cat.product_category = p.product_category)
 """
+
+
+def forget_star(spark: SparkSession, raw_root: str | None = None) -> None:
+    """Drop the session's kept star for ``raw_root`` (all folders if None).
+
+    Call it when the exports under a folder have changed, so the next
+    analytic rebuilds the star from the new files.
+    """
+    session = id(spark._jsparkSession)
+    for key in [k for k in _STARS if k[0] == session and raw_root in (None, k[1])]:
+        del _STARS[key]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.money import sum_money
+from martlet.functions.money import mean_of_money, sum_money
 from martlet.operators.ordered import scan_within_groups
 from martlet.plans.common import dated, from_raw
 from martlet.plans.star import STAR_CTES_SQL
@@ -99,7 +99,7 @@ def moving_avg_7d(star) -> DataFrame:
     days = daily_totals(star)
     last7 = Window.orderBy("full_date").rowsBetween(-6, Window.currentRow)
     return days.select("full_date", F.col("revenue").alias("daily_rev"),
-                       F.avg(F.col("revenue").cast("double")).over(last7).alias("moving_avg"))
+                       mean_of_money(F.col("revenue"), last7).alias("moving_avg"))
 
 
 def month_over_month(star) -> DataFrame:

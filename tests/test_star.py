@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martlet.plans.star import STAR_CTES_SQL, Star
 from martlet.sources.raw import read_raw_tables
-from support import duck, rows_of_spark, rows_of_sql
+from support import duck, rows_of_spark, rows_of_sql, same_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -17,7 +17,7 @@ def built(request, spark, data_dir):
 def test_fact_matches_reference(built):
     star, con = built
     got = rows_of_spark(star.fact.drop("fact_id"))
-    assert got == rows_of_sql(con, STAR_CTES_SQL + "SELECT * EXCLUDE (product_id) FROM fact")
+    assert same_rows(got, rows_of_sql(con, STAR_CTES_SQL + "SELECT * EXCLUDE (product_id) FROM fact"))
 
 
 def test_fact_ids_distinct(built):
@@ -61,3 +61,12 @@ def test_views_answer_sql(spark, data_dir):
     total = spark.sql("SELECT sum(net_amount) FROM t_fact_order_line f "
                       "JOIN t_dim_date d ON d.date_key = f.date_key").first()[0]
     assert total == star.fact.join(star.dim_date, "date_key").agg(F.sum("net_amount")).first()[0]
+
+
+def test_kept_star_is_reused_until_forgotten(spark, data_dir):
+    from martlet.plans.star import forget_star, star_from_raw
+    root = f"{data_dir}/sf0.001"
+    first = star_from_raw(spark, root)
+    assert star_from_raw(spark, root) is first
+    forget_star(spark, root)
+    assert star_from_raw(spark, root) is not first
