@@ -65,9 +65,16 @@ def positions(df: DataFrame, order: Sequence[Column | str], pos_col: str = "pos"
     sizes = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
-    return (local.join(F.broadcast(offsets), _PID)
-            .withColumn(pos_col, F.col(_OFF) + F.col(_LPOS))
-            .drop(_PID, _LPOS, _OFF))
+    out = (local.join(F.broadcast(offsets), _PID)
+           .withColumn(pos_col, F.col(_OFF) + F.col(_LPOS))
+           .drop(_PID, _LPOS, _OFF))
+    return _fresh(out)
+
+
+def _fresh(df: DataFrame) -> DataFrame:
+    """Re-alias every column, so joins of the result with frames of the same
+    lineage see distinct column identities."""
+    return df.select([F.col(f"`{c}`").alias(c) for c in df.columns])
 
 
 def sequence_numbers(df: DataFrame, order: Sequence[Column | str], key_col: str,
@@ -163,7 +170,7 @@ def running_total_through_ties(df: DataFrame, value: str, measure: str, out_col:
     out = (ranged.withColumn("_rt_local", F.sum(measure).over(local))
            .join(F.broadcast(offsets), _PID))
     total = F.col("_rt_local") + F.coalesce(F.col(_OFF), F.lit(0))
-    return out.withColumn(out_col, total).drop(_PID, "_rt_local", _OFF)
+    return _fresh(out.withColumn(out_col, total).drop(_PID, "_rt_local", _OFF))
 
 
 def scan_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
@@ -215,8 +222,8 @@ def scan_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]
     if lag:
         out = out.withColumn(lag_out, F.when(F.col("_scan_first"), F.col("_carry_last"))
                              .otherwise(F.col("_scan_lag")))
-    return out.drop(_PID, gkey, "_scan_first", "_scan_sum", "_scan_lag",
-                    "_carry_sum", "_carry_last")
+    return _fresh(out.drop(_PID, gkey, "_scan_first", "_scan_sum", "_scan_lag",
+                           "_carry_sum", "_carry_last"))
 
 
 def row_number_within(df: DataFrame, group: str, order: Sequence[Column | str], out_col: str,

@@ -18,7 +18,7 @@ from martlet.functions.money import sum_money
 from martlet.operators.ordered import ntile, scan_within_groups
 from martlet.plans.common import dated, from_raw, with_customers
 from martlet.plans.star import STAR_CTES_SQL
-from martlet.session import checkpoint_dir
+from martlet.session import store_table
 
 TIER_NAMES = {1: "infrequent_spender", 2: "frequent_spender", 3: "Loyal_customer", 4: "VIP"}
 
@@ -131,14 +131,13 @@ def approx_distinct_customers(star, rsd: float = 0.02) -> DataFrame:
     A 2% relative standard error keeps every month well inside a 5% error
     band.  Months whose estimate is small are recounted exactly on just their
     lines, so small counts are exact while large months never shuffle their
-    distinct customer ids.  The per-month sketches (one row per month) are
-    checkpointed so the fact is scanned once for them.
+    distinct customer ids.  The per-month estimates (one row per month) are
+    stored so the fact is scanned once for them.
     """
     lines = with_customers(dated(star, ("year", "month")), star, ("customer_id", "customer_unique_id"))
-    checkpoint_dir(star.spark)
-    approx = lines.groupBy("year", "month").agg(
+    approx = store_table(lines.groupBy("year", "month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("_ac"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("_ap")).checkpoint(eager=True)
+        F.approx_count_distinct("customer_unique_id", rsd).alias("_ap")), "monthly_sketches")
     small = approx.where((F.col("_ac") < EXACT_BELOW_ESTIMATE) | (F.col("_ap") < EXACT_BELOW_ESTIMATE)) \
         .select("year", "month")
     # At most one row per calendar month.

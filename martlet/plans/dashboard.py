@@ -1,7 +1,7 @@
 """Dashboard refresh: every displayed metric and table from the star in one run.
 
-The star's fact and dimensions are materialised once (checkpointed to the
-shared folder) and every metric reads those copies, so the raw exports are
+The star's fact and dimensions are materialised once (written to the
+shared checkpoint folder) and every metric reads those copies, so the raw exports are
 read and validated a single time per refresh.  Each metric is published as
 its own table under the refresh's output folder.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.plans import customers, kpis, products, rankings, recommend, timeseries
 from martlet.plans.star import Star
-from martlet.session import checkpoint_dir, job_folder
+from martlet.session import job_folder, store_table
 from martlet.sources.raw import read_raw_tables
 from martlet.sources.sinks import read_published, write_table
 
@@ -50,10 +50,9 @@ _MATERIALISED = ("dim_date", "dim_products", "dim_category", "dim_customers", "d
 
 
 def materialise(star: Star) -> Star:
-    """Checkpoint the star's fact and dimensions so later reads start from them."""
-    checkpoint_dir(star.spark)
+    """Store the star's fact and dimensions so later reads start from them."""
     for name in _MATERIALISED:
-        star.__dict__[name] = getattr(star, name).checkpoint(eager=True)
+        star.__dict__[name] = store_table(getattr(star, name), name)
     return star
 
 

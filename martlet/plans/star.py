@@ -37,7 +37,7 @@ from martlet.functions.text import (ascii_fold, blank_to_null,
                                     title_after_non_letter, words_capitalized)
 from martlet.operators.ordered import sequence_numbers
 from martlet.operators.versions import key_versions
-from martlet.session import checkpoint_dir
+from martlet.session import store_table
 from martlet.sources.raw import read_raw_tables
 from martlet.sources.schemas import MONEY, ORDER_LINES, STAR_SCHEMAS
 from martlet.sources.sinks import read_published
@@ -117,12 +117,11 @@ class Star:
         self.materialize = materialize
         self.spark: SparkSession = next(iter(raw.values())).sparkSession
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        """``df`` checkpointed when the star materialises its tables."""
+    def _stored(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written to the shared folder when the star materialises its tables."""
         if not self.materialize:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return store_table(df, label)
 
     # ------------------------------------------------------------ orders
     @cached_property
@@ -187,7 +186,7 @@ class Star:
         dim = (cats.crossJoin(F.broadcast(mode))
                .select(key.alias("category_key"), "product_category",
                        fixed.alias("parent_category"), seasonal.cast("int").alias("seasonal_flag")))
-        return self._stored(dim)
+        return self._stored(dim, "dim_category")
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -205,7 +204,7 @@ class Star:
                  .select("payment_type").distinct())
         # Payment types are a small vocabulary; the ordered window is tiny.
         key = F.row_number().over(Window.orderBy("payment_type")).cast("long")
-        return self._stored(types.select(key.alias("payment_key"), "payment_type"))
+        return self._stored(types.select(key.alias("payment_key"), "payment_type"), "dim_payments")
 
     def shipping_keys(self) -> DataFrame:
         """order_id -> shipping_key without the freight attributes.
@@ -304,11 +303,11 @@ class Star:
         """The order-line fact.
 
         With ``materialize`` the fact (like the small vocabulary dimensions)
-        is checkpointed to the reliable folder on first use, so every
-        analytic of the session starts from the stored fact instead of
-        re-validating the raw exports.
+        is written to the shared checkpoint folder on first use, so every
+        analytic of the session reads the stored fact (pruned to the columns
+        it needs) instead of re-validating the raw exports.
         """
-        return self._stored(self.lookup_keys(self.fact_lines))
+        return self._stored(self.lookup_keys(self.fact_lines), "fact_order_line")
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every star table as a temporary view for ``spark.sql``.

@@ -86,3 +86,19 @@ def job_folder(spark: SparkSession, source: str, job: str) -> str:
         base = base.rstrip("/") + "/martlet"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{base.rstrip('/')}/{job}/{digest}"
+
+
+def store_table(df, label: str):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the stored copy is an
+    ordinary table: reads prune columns, carry real size statistics (so
+    joins can be planned from measured sizes) and get fresh column
+    identities.  The folder is new for every call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

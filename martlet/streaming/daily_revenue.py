@@ -19,7 +19,7 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, Stru
 
 from martlet.functions.calendar import utc_day
 from martlet.plans.star import Star, StarParams, add_measures
-from martlet.session import checkpoint_dir, job_folder
+from martlet.session import job_folder, store_table
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES
 from martlet.sources.sinks import read_published, write_table
@@ -54,9 +54,8 @@ def run_daily_revenue(spark: SparkSession, lines_path: str, raw_root: str, work_
     """Process all order lines available under ``lines_path`` into day totals."""
     params = params or StarParams()
     star = Star(read_raw_tables(spark, raw_root, names=("shop_orders",)), params)
-    checkpoint_dir(spark)
-    orders = star.consistent_orders.select("order_id", "order_purchase_timestamp") \
-        .checkpoint(eager=True)
+    orders = store_table(star.consistent_orders.select("order_id", "order_purchase_timestamp"),
+                         "purchase_times")
     lines = stream_source(spark, lines_path, ORDER_LINES, max_files_per_trigger)
     accepted = (lines.where(F.col("product_id").isNotNull() & (F.col("price") > 0))
                 .join(orders, "order_id")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from martlet.operators.ordered import positions
 from martlet.plans.star import Star, StarParams, add_measures, reject_reason
-from martlet.session import checkpoint_dir, job_folder
+from martlet.session import job_folder, store_table
 from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import ORDER_LINES, STAR_SCHEMAS
 from martlet.sources.sinks import read_published, write_table
@@ -46,11 +46,10 @@ _BATCH_SHIFT = 1 << 40
 def _static_star(spark: SparkSession, raw_root: str, params: StarParams | None) -> Star:
     raw = read_raw_tables(spark, raw_root, names=STATIC_TABLES)
     star = Star(raw, params)
-    checkpoint_dir(spark)
-    star.__dict__["order_versions"] = star.order_versions.checkpoint(eager=True)
-    star.__dict__["dim_shipping"] = star.shipping_keys()
-    star.__dict__["payments_per_order"] = star.payments_per_order.checkpoint(eager=True)
-    star.__dict__["dim_category"] = star.dim_category.checkpoint(eager=True)
+    star.__dict__["order_versions"] = store_table(star.order_versions, "order_versions")
+    star.__dict__["dim_shipping"] = store_table(star.shipping_keys(), "shipping_keys")
+    star.__dict__["payments_per_order"] = store_table(star.payments_per_order, "payments_per_order")
+    star.__dict__["dim_category"] = store_table(star.dim_category, "dim_category")
     return star
 
 
