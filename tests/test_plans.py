@@ -46,3 +46,24 @@ def test_headline_reads_only_needed_columns(spark, data_dir):
 def test_headline_is_one_pass_over_the_fact(star):
     text = plan(kpis.headline_metrics(star))
     assert text.count("Scan ExistingRDD") <= 2
+
+
+def test_queries_run_without_adaptive_execution(spark, data_dir):
+    """Stored and checkpointed frames joined with frames of the same lineage
+    must resolve without AQE too (distinct column identities)."""
+    from martlet.plans import customers as cust
+    from martlet.plans import quality
+    from support import duck, rows_of_spark, rows_of_sql, same_rows
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        root = f"{data_dir}/sf0.001"
+        star = Star(read_raw_tables(spark, root), materialize=True)
+        assert cust.approx_distinct_customers(star).count() > 0
+        assert same_rows(rows_of_spark(cust.spending_tiers(star)),
+                         rows_of_sql(duck(root), cust.SPENDING_TIERS_SQL))
+        assert same_rows(rows_of_spark(quality.fk_violations(star)),
+                         rows_of_sql(duck(root), quality.FK_VIOLATIONS_SQL))
+        assert same_rows(rows_of_spark(recommend.recommend_pairs(star)),
+                         rows_of_sql(duck(root), recommend.RECOMMEND_PAIRS_SQL))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
