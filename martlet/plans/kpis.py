@@ -126,9 +126,9 @@ def payment_type_revenue(star) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         sum_money(F.col("net_amount")).alias("revenue"),
         sum_money(F.col("profit_amount")).alias("profit"))
-    # Payment types are a small vocabulary; after aggregation both sides
-    # hold a handful of rows.
-    named = per_key.join(F.broadcast(star.dim_payments), "payment_key", "left")
+    # After aggregation both sides hold one row per payment type; the
+    # planner broadcasts them by measured size.
+    named = per_key.join(star.dim_payments, "payment_key", "left")
     everything = Window.partitionBy()
     return named.select(
         "payment_type", "line_count", "revenue", "profit",

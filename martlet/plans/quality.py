@@ -106,12 +106,12 @@ def fk_violations(star) -> DataFrame:
     """Fact lines whose key is null or names no dimension row, per foreign key.
 
     Existence is checked against the dimensions themselves with an anti
-    join; the calendar and the category and payment vocabularies are
-    broadcast, the data-sized dimensions are joined as AQE decides.
+    join; the calendar (fixed size) is broadcast, the other dimensions are
+    joined as the planner decides from their measured sizes.
     """
     dims = {"customer_key": (star.dim_customers, False), "product_key": (star.dim_products, False),
             "date_key": (star.dim_date, True), "shipping_key": (star.dim_shipping, False),
-            "payment_key": (star.dim_payments, True), "category_key": (star.dim_category, True)}
+            "payment_key": (star.dim_payments, False), "category_key": (star.dim_category, False)}
     frames = []
     for key in FACT_KEYS:
         dim, small = dims[key]

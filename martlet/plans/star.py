@@ -12,11 +12,10 @@ checkpointed once by the ordered-position operator):
 * surrogate keys of the large dimensions (products, customers, shipping)
   are dense 1..n in natural-key order via range partitioning plus
   broadcast partition offsets -- never a single-partition window;
-* the calendar (1,461 rows) and the category lookup (about 60 rows) are
-  bounded by construction and broadcast; joins with the data-sized
-  dimensions are left to AQE, which broadcasts them only when their
-  measured size allows and splits skewed partitions (one product holds
-  about a tenth of all lines).
+* the calendar (1,461 rows) and the fixed category lookup are bounded by
+  construction and broadcast; every other dimension join is left to the
+  planner and AQE, which broadcast only by measured size and split skewed
+  partitions (one product holds about a tenth of all lines).
 """
 
 from __future__ import annotations
@@ -285,11 +284,11 @@ class Star:
         """
         ship = self.dim_shipping.select("order_id", "shipping_key")
         pay = (self.payments_per_order.select("order_id", "payment_type")
-               .join(F.broadcast(self.dim_payments), "payment_type", "left")
+               .join(self.dim_payments, "payment_type", "left")
                .select("order_id", "payment_key"))
         cust = self.dim_customers.select("customer_id", "customer_key")
         prod = (self.dim_products.select("product_id", "product_key", "product_category")
-                .join(F.broadcast(self.dim_category.select("product_category", "category_key")),
+                .join(self.dim_category.select("product_category", "category_key"),
                       "product_category", "left")
                 .select("product_id", "product_key", "category_key"))
         out = (lines.join(ship, "order_id", "left")
