@@ -179,13 +179,12 @@ class Star:
         fixed = F.when(fixed == "Fashio", F.lit("Fashion")).otherwise(fixed)
         seasonal = F.when(c.isin(*self.params.seasonal_categories), 1).otherwise(0) \
             if self.params.seasonal_categories else F.lit(0)
-        # Categories are a fixed vocabulary (tens of rows), so a plain
-        # ordered window over them stays small at any data size.
-        key = F.row_number().over(Window.orderBy("product_category")).cast("long")
+        # The mode is a single row.
         dim = (cats.crossJoin(F.broadcast(mode))
-               .select(key.alias("category_key"), "product_category",
-                       fixed.alias("parent_category"), seasonal.cast("int").alias("seasonal_flag")))
-        return self._stored(dim, "dim_category")
+               .select("product_category", fixed.alias("parent_category"),
+                       seasonal.cast("int").alias("seasonal_flag")))
+        keyed = sequence_numbers(dim, ["product_category"], "category_key")
+        return self._stored(keyed.select(*STAR_SCHEMAS["dim_category"].names), "dim_category")
 
     @cached_property
     def dim_customers(self) -> DataFrame:
@@ -201,9 +200,8 @@ class Star:
     def dim_payments(self) -> DataFrame:
         types = (self.raw["order_payments"].where(F.col("payment_type").isNotNull())
                  .select("payment_type").distinct())
-        # Payment types are a small vocabulary; the ordered window is tiny.
-        key = F.row_number().over(Window.orderBy("payment_type")).cast("long")
-        return self._stored(types.select(key.alias("payment_key"), "payment_type"), "dim_payments")
+        keyed = sequence_numbers(types, ["payment_type"], "payment_key")
+        return self._stored(keyed.select("payment_key", "payment_type"), "dim_payments")
 
     def shipping_keys(self) -> DataFrame:
         """order_id -> shipping_key without the freight attributes.
