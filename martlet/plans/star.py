@@ -306,6 +306,22 @@ class Star:
         """
         return self._stored(self.lookup_keys(self.fact_lines), "fact_order_line")
 
+    def prepare(self, concurrent: int = 4) -> Star:
+        """Build the keyed dimensions and the fact now, independent ones at once.
+
+        Products, customers, shipping and payment types do not depend on one
+        another, so their jobs are submitted from separate threads and run
+        side by side; categories (which need products) and the fact follow.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        independent = ("dim_products", "dim_customers", "dim_shipping", "dim_payments")
+        with ThreadPoolExecutor(max_workers=concurrent) as pool:
+            list(pool.map(lambda name: getattr(self, name), independent))
+        self.dim_category
+        self.fact
+        return self
+
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every star table as a temporary view for ``spark.sql``.
 
@@ -378,16 +394,16 @@ _STARS: dict[tuple[int, str], Star] = {}
 def star_from_raw(spark: SparkSession, raw_root: str, params: StarParams | None = None) -> Star:
     """The star over the raw exports under ``raw_root``.
 
-    One Star object is kept per session and folder, and its fact is
-    materialised once, so the keyed dimensions and the fact are shared by
-    every analytic run in the session.
+    One Star object is kept per session and folder; its keyed dimensions and
+    fact are built once (independent dimensions concurrently) and stored, so
+    every analytic run in the session starts from them.
     """
     if params is not None:
-        return Star(read_raw_tables(spark, raw_root), params, materialize=True)
+        return Star(read_raw_tables(spark, raw_root), params, materialize=True).prepare()
     key = (id(spark._jsparkSession), raw_root)
     star = _STARS.get(key)
     if star is None:
-        star = Star(read_raw_tables(spark, raw_root), materialize=True)
+        star = Star(read_raw_tables(spark, raw_root), materialize=True).prepare()
         _STARS[key] = star
     return star
 
