@@ -9,6 +9,7 @@ its own table under the refresh's output folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,13 +57,24 @@ def materialise(star: Star) -> Star:
     return star
 
 
-def refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    """Compute and publish every displayed metric; one row per metric."""
+def refresh(spark: SparkSession, raw_root: str, out_root: str, concurrent: int = 4) -> DataFrame:
+    """Compute and publish every displayed metric; one row per metric.
+
+    The metrics are independent, so up to ``concurrent`` of them run as
+    simultaneous Spark jobs over the stored star.
+    """
     star = materialise(Star(read_raw_tables(spark, raw_root)))
-    counts = []
-    for name, metric in DISPLAYED.items():
+    # Metrics that share a derived table (the co-purchase pairs) build it
+    # once before the concurrent part.
+    recommend.product_pairs(star)
+
+    def publish(item):
+        name, metric = item
         write_table(metric(star), out_root, name)
-        counts.append((name, read_published(spark, out_root, name).count()))
+        return name, read_published(spark, out_root, name).count()
+
+    with ThreadPoolExecutor(max_workers=concurrent) as pool:
+        counts = list(pool.map(publish, DISPLAYED.items()))
     return spark.createDataFrame(counts, "metric string, row_count bigint")
 
 
