@@ -48,3 +48,10 @@ def test_command_line_lists_analytics(capsys):
     assert {"revenue", "pareto", "recommend_top4", "null_counts"} <= set(analytics())
     assert main(["list"]) == 0
     assert "recommend_top4" in capsys.readouterr().out
+
+
+def test_command_line_runs_an_analytic(data_dir, capsys):
+    from martlet.__main__ import main
+    assert main(["run", "revenue", f"{data_dir}/sf0.001", "--show", "1"]) == 0
+    assert "revenue" in capsys.readouterr().out
+    assert main(["run", "no_such_thing", f"{data_dir}/sf0.001"]) == 2
