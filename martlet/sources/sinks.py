@@ -18,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_CURRENT"
 
+# CSV copies keep timestamps to the microsecond (Spark's default CSV format
+# stops at milliseconds), with an explicit UTC offset, and keep blanks around
+# text values (the writer would trim them by default).
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+CSV_WRITE_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT,
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -76,7 +83,7 @@ def write_table(df: DataFrame, root: str, name: str, csv: bool = False,
     writer.parquet(_join(folder, "parquet"))
     if csv:
         spark.read.parquet(_join(folder, "parquet")).write.mode("errorifexists") \
-            .option("header", True).csv(_join(folder, "csv"))
+            .options(**CSV_WRITE_OPTIONS).csv(_join(folder, "csv"))
     _publish_pointer(spark, root, name, version)
     return folder
 

@@ -55,3 +55,17 @@ def test_command_line_runs_an_analytic(data_dir, capsys):
     assert main(["run", "revenue", f"{data_dir}/sf0.001", "--show", "1"]) == 0
     assert "revenue" in capsys.readouterr().out
     assert main(["run", "no_such_thing", f"{data_dir}/sf0.001"]) == 2
+
+
+def test_raw_tables_round_trip_through_csv(spark, data_dir, tmp_folder):
+    from martlet.sources.raw import read_raw_tables
+    root = f"{data_dir}/odd"
+    parquet = read_raw_tables(spark, root)
+    from martlet.sources.sinks import CSV_WRITE_OPTIONS
+    for name, df in parquet.items():
+        df.write.options(**CSV_WRITE_OPTIONS).csv(os.path.join(tmp_folder, f"{name}.csv"))
+    csv = read_raw_tables(spark, tmp_folder, fmt="csv")
+    for name in parquet:
+        a, b = parquet[name], csv[name]
+        assert a.schema == b.schema, name
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
