@@ -52,3 +52,14 @@ def test_money_helpers(spark):
     row = df.select(cents_half_even(F.col("a")), cents_half_even(F.col("b")),
                     percent(F.lit(1), F.lit(0)), percent(F.lit(1), F.lit(4))).first()
     assert tuple(row) == (Decimal("1.02"), Decimal("1.04"), None, 25.0)
+
+
+def test_title_counts_accented_letters_as_letters(spark):
+    assert _one(spark, "été_x", title_after_non_letter) == "Été_X"
+    assert _one(spark, "ÉCOLE-d'été", title_after_non_letter) == "École-D'Été"
+
+
+def test_ascii_fold_leaves_other_scripts_alone(spark):
+    # Made-up city names mixing scripts.
+    assert _one(spark, "東京 Café", ascii_fold) == "東京 Cafe"
+    assert _one(spark, "  Zürich  ", ascii_fold) == "  Zurich  "
