@@ -1,6 +1,6 @@
-"""Operational views of the mart: delivery punctuality and seller performance.
+"""Operational views of the mart: delivery punctuality, sellers, payment mix.
 
-Both are single aggregations with map-side partial aggregation; the seller
+All are single aggregations with map-side partial aggregation; the seller
 ranking uses the range-partitioned rank, since the number of sellers grows
 with the marketplace.
 """
@@ -57,7 +57,24 @@ def seller_performance(star) -> DataFrame:
         .select("seller_id", "line_count", "order_count", "revenue", "rnk")
 
 
+def payment_installment_mix(star) -> DataFrame:
+    """Orders, paid value and mean installments per payment type and installment band.
+
+    Repeated identical payment rows count once; bands are 0-1, 2-3, 4-6 and
+    7+ installments; payments without a type form a null type.
+    """
+    pay = star.raw["order_payments"].dropDuplicates()
+    n = F.col("payment_installments")
+    band = F.when(n <= 1, "0-1").when(n <= 3, "2-3").when(n <= 6, "4-6").otherwise("7+")
+    return (pay.withColumn("installment_band", band)
+            .groupBy("payment_type", "installment_band")
+            .agg(F.countDistinct("order_id").alias("order_count"),
+                 sum_money(F.col("payment_value")).alias("paid_value"),
+                 F.avg(F.col("payment_installments").cast("double")).alias("avg_installments")))
+
+
 delivery_performance_job = from_raw(delivery_performance)
+payment_installment_mix_job = from_raw(payment_installment_mix)
 seller_performance_job = from_raw(seller_performance)
 
 # ------------------------------------------------------------ reference SQL
@@ -87,3 +104,13 @@ SELECT seller_id, count(*) AS line_count, count(DISTINCT order_id) AS order_coun
        CAST(sum(net_amount) AS DECIMAL(38,2)) AS revenue,
        CAST(rank() OVER (ORDER BY sum(net_amount) DESC) AS INTEGER) AS rnk
 FROM fact_p GROUP BY seller_id"""
+
+PAYMENT_INSTALLMENT_MIX_SQL = """
+SELECT payment_type,
+       CASE WHEN payment_installments <= 1 THEN '0-1' WHEN payment_installments <= 3 THEN '2-3'
+            WHEN payment_installments <= 6 THEN '4-6' ELSE '7+' END AS installment_band,
+       count(DISTINCT order_id) AS order_count,
+       CAST(sum(payment_value) AS DECIMAL(38,2)) AS paid_value,
+       avg(CAST(payment_installments AS DOUBLE)) AS avg_installments
+FROM (SELECT DISTINCT * FROM order_payments)
+GROUP BY 1, 2"""
