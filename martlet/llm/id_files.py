@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from martlet.llm.id_codec import decode_ids, encode_ids
 from martlet.llm.storage import fresh_folder, table
-from martlet.llm.token_ids import WordCachedTokenizer, tokenizer_file
+from martlet.llm.token_ids import shared_tokenizer, tokenizer_file
 
 END_ID = 2
 BLOCK_IDS = 1 << 20
@@ -51,7 +51,7 @@ def write_id_files(docs: DataFrame, path: str, vocabulary_file: str, vocabulary:
     An empty table writes no block.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordCachedTokenizer(vocabulary_file), struct.pack("<I", end_id)
+        tokenizer, end = shared_tokenizer(vocabulary_file), struct.pack("<I", end_id)
         part, number, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, lengths, parts, held = [], [], [], 0
 

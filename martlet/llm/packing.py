@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martlet.llm.storage import stored, table
-from martlet.llm.token_ids import WordCachedTokenizer, tokenizer_file
+from martlet.llm.token_ids import shared_tokenizer, tokenizer_file
 
 END_ID = 2
 SEQUENCE_IDS = 4096
@@ -70,7 +70,7 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
 def tokenized(docs: DataFrame, vocabulary_file: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, place on the curve and token ids (unsigned 16-bit) of each document."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordCachedTokenizer(vocabulary_file), struct.pack("<I", end_id)
+        tokenizer, end = shared_tokenizer(vocabulary_file), struct.pack("<I", end_id)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]

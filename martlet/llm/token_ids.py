@@ -8,6 +8,7 @@ supported tokenizers always start a new piece, and each word's ids are kept.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -105,3 +106,9 @@ class WordCachedTokenizer:
             found = [self._remember(word, word, " ") if ids is None else ids
                      for word, ids in zip(words, found)]
         return self._remember("\0" + first, first, "") + b"".join(found)
+
+
+@functools.cache
+def shared_tokenizer(path: str) -> WordCachedTokenizer:
+    """The tokenizer of ``path``, kept with its words for all tasks of a process."""
+    return WordCachedTokenizer(path)
