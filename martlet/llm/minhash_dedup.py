@@ -22,6 +22,8 @@ from martlet.llm.storage import stored, table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair at 0.8 shares a band with probability 0.99995
+_FEW = 16  # documents of a band that may be compared pair by pair
+_BLOCK = 500  # documents of a larger band that one task compares with as many others
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x100000001B3
@@ -153,6 +155,42 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(jaccard("one", "two") >= similarity).select("a", "b"))
 
 
+def _alike_in_blocks(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join different components of one band's ``members``.
+
+    A band is cut into blocks, and each pair of blocks is one small task.  Only
+    links that join something are returned, never all alike pairs.
+    """
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
+        ids, block, apart = (group[name].to_numpy() for name in ("doc_id", "block", "apart"))
+        component = group["component"].to_numpy().copy()
+        every = [np.frombuffer(x, "<u4") for x in group["shingles"]]
+        sizes = np.array([len(x) for x in every])
+        codes = np.unique(np.concatenate(every), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        inside, found = np.zeros(int(codes.max()) + 1, bool), []
+        for row in np.flatnonzero(apart):
+            own = codes[ends[row] - sizes[row]:ends[row]]
+            inside[own] = True
+            both = np.add.reduceat(inside[codes], ends - sizes, dtype=np.int64)
+            inside[own] = False
+            alike = ((both >= similarity * (sizes + sizes[row] - both)) & (component != component[row])
+                     & ((low == high) | (block != block[row])))
+            joined, at = np.unique(component[alike], return_index=True)
+            found += [(ids[row], other) for other in ids[alike][at]]
+            component[np.isin(component, joined)] = component[row]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = F.ceil(F.col("members") / _BLOCK).cast("int")
+    dealt = (members.withColumn("blocks", blocks)
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("bucket", "doc_id", "component", "apart", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    return dealt.join(sets, "doc_id").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
                           words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and group_id of every document; near-duplicates share a group.
@@ -165,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
     Equal texts are folded first.  In every band the candidates are compared with
     the one that has most companions, usually the text that the others were
     copied from.  Only candidates still apart from it are then compared with the
-    rest of their band, so large groups of copies never meet pair by pair.
+    rest of their band, in blocks where the band is large.
     """
     signed = stored(_signed(docs, words), "signatures")
     first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
@@ -191,14 +229,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
     middle = found.select(F.col("node").alias("centre"), F.col("component").alias("middle"))
     placed = placed.join(middle, "centre", "left").select(
         "bucket", "doc_id", "centre", "component", F.coalesce("middle", "centre").alias("middle"))
-    placed = stored(placed, "placed")
-    apart = placed.where("component != middle").select(
-        "bucket", F.col("doc_id").alias("a"), F.col("component").alias("apart"))
-    rest = (apart.join(placed.where("doc_id != centre"), "bucket")
-            .where((F.col("apart") != F.col("component"))
-                   & ((F.col("component") == F.col("middle")) | (F.col("a") < F.col("doc_id"))))
-            .select("a", F.col("doc_id").alias("b")).distinct())
-    links = links.union(_alike(rest, sets, similarity))
+    placed = stored(placed.withColumn("apart", F.col("component") != F.col("middle")), "placed")
+    open_bands = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.max("apart").alias("some")).where("some")
+    left = stored(placed.join(open_bands, "bucket").select("bucket", "doc_id", "component", "apart", "members"), "apart")
+    few, many = left.where(F.col("members") <= _FEW), left.where(F.col("members") > _FEW)
+    rest = (few.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("one"), "apart")
+            .join(few.select("bucket", F.col("doc_id").alias("b"), "component", F.col("apart").alias("too")), "bucket")
+            .where("a < b and one != component and (apart or too)").select("a", "b").distinct())
+    links = links.union(_alike(rest, sets, similarity)).union(_alike_in_blocks(many, sets, similarity))
 
     groups = components(links).select(F.col("node").alias("first_id"), F.col("component").alias("group_id"))
     return (signed.select("doc_id", "text_key").join(first, "text_key").join(groups, "first_id", "left")
