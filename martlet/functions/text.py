@@ -22,12 +22,12 @@ SPECIAL_LATIN = {
 def _fold_tables() -> tuple[str, str, dict[str, str]]:
     """Single-letter fold table built by rule from the Latin Unicode blocks.
 
-    Every letter in Latin-1 Supplement and Latin Extended-A/B whose canonical
+    Every letter in Latin-1 Supplement and Latin Extended-A/B/Additional whose canonical
     decomposition starts with an ASCII letter maps to that letter; the few
     letters without such a decomposition come from ``SPECIAL_LATIN``.
     """
     src, dst, multi = [], [], {}
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         if ch in SPECIAL_LATIN:
             plain = SPECIAL_LATIN[ch]
@@ -51,7 +51,7 @@ def ascii_fold(col: Column) -> Column:
     character are kept; null stays null.
     """
     src, dst, multi = _fold_tables()
-    out = col
+    out = F.regexp_replace(col, r"\p{Mn}", "")  # accents written as characters of their own
     for ch, plain in multi.items():
         out = F.replace(out, F.lit(ch), F.lit(plain))
     return F.translate(out, src, dst)
@@ -78,7 +78,7 @@ def words_capitalized(col: Column) -> Column:
 
 def is_ascii_digits(col: Column) -> Column:
     """True when the value is a non-empty string of ASCII digits 0-9 only."""
-    return col.rlike(r"^[0-9]+$")
+    return col.rlike(r"\A[0-9]+\z")
 
 
 def blank_to_null(col: Column) -> Column:

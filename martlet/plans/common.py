@@ -56,6 +56,15 @@ def dated(star, columns: tuple[str, ...] = ("full_date", "year", "month")) -> Da
     return star.fact.join(F.broadcast(dd), "date_key")
 
 
+def summed(lines: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """``amount`` added up per ``keys``, the first a surrogate key that must be present.
+
+    Joining these sums to a dimension moves one row per key instead of every
+    line, and a key that holds many lines collapses inside each task.
+    """
+    return lines.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.sum(amount).alias(amount))
+
+
 def with_customers(fact: DataFrame, star, columns: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Fact lines joined to the customer dimension (lines without a customer drop).
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from martlet.functions.money import sum_money
 from martlet.operators.ordered import ntile, scan_within_groups
-from martlet.plans.common import dated, from_raw, with_customers
+from martlet.plans.common import dated, from_raw, summed, with_customers
 from martlet.plans.star import STAR_CTES_SQL
-from martlet.session import store_table
 
 TIER_NAMES = {1: "infrequent_spender", 2: "frequent_spender", 3: "Loyal_customer", 4: "VIP"}
 
@@ -68,7 +67,8 @@ def _dense_rank_by_day(per_customer: DataFrame, day_col: str, out_col: str) -> D
 
 def recency_rank(star) -> DataFrame:
     """Each customer's last purchase day, dense-ranked from the most recent."""
-    last = _customer_days(star).groupBy("customer_id").agg(F.max("full_date").alias("last_purchase"))
+    days = dated(star, ("full_date",)).groupBy("customer_key").agg(F.max("full_date").alias("full_date"))
+    last = with_customers(days, star).groupBy("customer_id").agg(F.max("full_date").alias("last_purchase"))
     return _dense_rank_by_day(last, "last_purchase", "recency_rank") \
         .select("customer_id", "last_purchase", "recency_rank")
 
@@ -79,7 +79,7 @@ def recency_top20(star, top: int = 20) -> DataFrame:
 
 
 def _totals(star) -> DataFrame:
-    return (with_customers(star.fact, star).groupBy("customer_id")
+    return (with_customers(summed(star.fact, ["customer_key"], "net_amount"), star).groupBy("customer_id")
             .agg(sum_money(F.col("net_amount")).alias("total_spent")))
 
 
@@ -107,11 +107,13 @@ def customer_rfm(star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
     The tier is the spending tier among the same customers by ``monetary``.
     """
-    per = _customer_days(star).groupBy("customer_id").agg(
+    # A customer key names one customer, so all figures exist before the join.
+    per = dated(star, ("full_date",)).where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.max("full_date").alias("last_purchase"),
         F.countDistinct("order_id").alias("order_count"),
         F.count(F.lit(1)).alias("line_count"),
         sum_money(F.col("net_amount")).alias("monetary"))
+    per = with_customers(per, star).drop("customer_key")
     per = per.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_purchase")).cast("int"))
     ranked = _dense_rank_by_day(per, "last_purchase", "recency_rank")
     tiered = ntile(ranked, ["monetary", "customer_id"], 4, "_bucket")
@@ -120,35 +122,41 @@ def customer_rfm(star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
                          _tier_name(F.col("_bucket")).alias("customer_tier"))
 
 
-# Threshold under which the approximate monthly counts are replaced by exact
-# ones: far enough above 1,000 that a 2% sketch cannot hide a smaller count.
-EXACT_BELOW_ESTIMATE = 1500
+def approx_distinct_customers(star) -> DataFrame:
+    """Distinct customers and persons per month.
+
+    The counts are exact: lines first collapse to one row per month and
+    customer, so only those rows meet the customer dimension.
+    """
+    buyers = (dated(star, ("year", "month")).where(F.col("customer_key").isNotNull())
+              .select("year", "month", "customer_key").distinct())
+    return with_customers(buyers, star, ("customer_id", "customer_unique_id")).groupBy("year", "month").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.countDistinct("customer_unique_id").alias("persons"))
 
 
-def approx_distinct_customers(star, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct customers and persons per month (HyperLogLog++).
+def cohort_retention(star) -> DataFrame:
+    """Share of each cohort of persons that buys again in each later month.
 
-    A 2% relative standard error keeps every month well inside a 5% error
-    band.  Months whose estimate is small are recounted exactly on just their
-    lines, so small counts are exact while large months never shuffle their
-    distinct customer ids.  The per-month estimates (one row per month) are
-    stored so the fact is scanned once for them.
+    A cohort is the month of the first purchase.  A person has at most one entry
+    per calendar month, so the sets of months stay small.
     """
-    lines = with_customers(dated(star, ("year", "month")), star, ("customer_id", "customer_unique_id"))
-    approx = store_table(lines.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_ac"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("_ap")), "monthly_sketches")
-    small = approx.where((F.col("_ac") < EXACT_BELOW_ESTIMATE) | (F.col("_ap") < EXACT_BELOW_ESTIMATE)) \
-        .select("year", "month")
-    # At most one row per calendar month.
-    exact = (lines.join(F.broadcast(small), ["year", "month"])
-             .groupBy("year", "month")
-             .agg(F.countDistinct("customer_id").alias("_ec"),
-                  F.countDistinct("customer_unique_id").alias("_ep")))
-    return approx.join(exact, ["year", "month"], "left").select(
-        "year", "month",
-        F.coalesce("_ec", "_ac").cast("long").alias("customers"),
-        F.coalesce("_ep", "_ap").cast("long").alias("persons"))
+    bought = (dated(star, ("year", "month")).where(F.col("customer_key").isNotNull())
+              .select("customer_key", F.make_date("year", "month", F.lit(1)).alias("bought")).distinct())
+    persons = with_customers(bought, star, ("customer_unique_id",)).groupBy("customer_unique_id").agg(
+        F.min("bought").alias("cohort_month"), F.collect_set("bought").alias("months"))
+    per_month = persons.select("cohort_month", F.explode("months").alias("bought")) \
+        .groupBy("cohort_month", "bought").agg(F.count(F.lit(1)).alias("persons"))
+    # From here on there is one row per pair of calendar months at most.
+    sizes = per_month.where("bought = cohort_month").select("cohort_month", F.col("persons").alias("cohort_size"))
+    latest = per_month.agg(F.max("bought").alias("latest"))
+    later = (sizes.crossJoin(F.broadcast(latest)).where("cohort_month < latest")
+             .withColumn("bought", F.explode(F.sequence(
+                 F.add_months("cohort_month", 1), F.col("latest"), F.expr("interval 1 month")))))
+    returning = F.coalesce("persons", F.lit(0))
+    return later.join(per_month, ["cohort_month", "bought"], "left").select(
+        "cohort_month", F.months_between("bought", "cohort_month").cast("int").alias("months_since_first"),
+        "cohort_size", returning.alias("returning_persons"), (returning / F.col("cohort_size")).alias("retention"))
 
 
 def approx_spending_quantiles(star, accuracy: int = 10000) -> DataFrame:
@@ -187,6 +195,7 @@ spending_tiers_job = from_raw(spending_tiers)
 top_decile_customers_job = from_raw(top_decile_customers)
 customer_rfm_job = from_raw(customer_rfm)
 approx_distinct_customers_job = from_raw(approx_distinct_customers)
+cohort_retention_job = from_raw(cohort_retention)
 approx_spending_quantiles_job = from_raw(approx_spending_quantiles)
 approx_top_products_job = from_raw(approx_top_products)
 

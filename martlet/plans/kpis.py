@@ -76,7 +76,7 @@ def repeat_purchase_rate(star) -> DataFrame:
 def repeat_purchase_rate_by_person(star) -> DataFrame:
     """Share of persons (accounts merged) with two or more distinct orders, in %."""
     people = star.dim_customers.select("customer_key", "customer_unique_id")
-    orders = (star.fact.select("customer_key", "order_id").join(people, "customer_key")
+    orders = (star.fact.select("customer_key", "order_id").distinct().join(people, "customer_key")
               .select("customer_unique_id", "order_id").distinct())
     per_person = orders.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("_orders"))
     return per_person.agg(

@@ -31,7 +31,8 @@ def delivery_performance(star) -> DataFrame:
                         & F.col("order_delivered_customer_date").isNotNull())
     states = star.dim_customers.select("customer_id", "customer_state")
     day = utc_day(F.col("order_purchase_timestamp"))
-    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    late = (utc_day(F.col("order_delivered_customer_date"))
+            > utc_day(F.col("order_estimated_delivery_date")))
     delay = whole_days_between(F.col("order_estimated_delivery_date"),
                                F.col("order_delivered_customer_date"))
     rows = (delivered.join(states, "customer_id", "left")
@@ -88,7 +89,8 @@ delivered AS (
   SELECT c.customer_state,
          year(CAST(timezone('UTC', o.order_purchase_timestamp) AS DATE)) AS year,
          month(CAST(timezone('UTC', o.order_purchase_timestamp) AS DATE)) AS month,
-         o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+         CAST(timezone('UTC', o.order_delivered_customer_date) AS DATE)
+           > CAST(timezone('UTC', o.order_estimated_delivery_date) AS DATE) AS late,
          floor((epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_estimated_delivery_date))
                / 86400000000.0) AS delay
   FROM clean_orders o LEFT JOIN dim_customers c ON c.customer_id = o.customer_id

@@ -16,7 +16,7 @@ from martlet.functions.text import is_ascii_digits
 from martlet.operators.versions import distinct_versions
 from martlet.plans.common import from_raw
 from martlet.plans.star import STAR_CTES_SQL
-from martlet.sources.raw import read_raw_tables
+from martlet.sources.raw import raw_path, read_raw_tables
 from martlet.sources.schemas import DECLARED_WIDTHS, RAW_KEYS, RAW_SCHEMAS
 
 
@@ -144,6 +144,37 @@ def max_lengths(star) -> DataFrame:
                                  F.col("max_length").cast("int"), F.col("too_long").cast("long"))
 
 
+#: Columns that joins, lookups and groupings take to name one row.
+DIMENSION_KEYS = {
+    "dim_date": ("date_key", "full_date"),
+    "dim_products": ("product_key", "product_id", "product_name"),
+    "dim_category": ("category_key", "product_category"),
+    "dim_customers": ("customer_key", "customer_id", "customer_unique_id"),
+    "dim_payments": ("payment_key", "payment_type"),
+    "dim_shipping": ("shipping_key", "order_id"),
+}
+
+
+def dimension_duplicate_keys(star) -> DataFrame:
+    """Nulls and repeated values in the key columns of each dimension."""
+    frames = []
+    for table, columns in DIMENSION_KEYS.items():
+        for column in columns:
+            values = getattr(star, table).groupBy(column).agg(F.count(F.lit(1)).alias("copies"))
+            copies, present = F.col("copies"), F.col(column).isNotNull()
+            repeated = present & (copies > 1)
+
+            def total(amount: F.Column, name: str) -> F.Column:
+                return F.coalesce(F.sum(amount), F.lit(0)).cast("long").alias(name)
+
+            frames.append(values.agg(
+                total(copies, "row_count"), total(F.when(~present, copies), "null_count"),
+                total(F.when(repeated, 1), "repeated_values"), total(F.when(repeated, copies), "repeated_rows"),
+                F.coalesce(F.max(F.when(present, copies)), F.lit(0)).cast("long").alias("max_copies"),
+            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+    return _union(frames)
+
+
 def _raw_job(probe):
     def job(spark, raw_root: str) -> DataFrame:
         return probe(read_raw_tables(spark, raw_root))
@@ -153,15 +184,26 @@ def _raw_job(probe):
     return job
 
 
-duplicate_rows_job = _raw_job(duplicate_rows)
-null_counts_job = _raw_job(null_counts)
+def _as_delivered_job(probe):
+    """Job of a probe that should see the exports' own columns, declared or not."""
+    def job(spark, raw_root: str) -> DataFrame:
+        return probe({name: spark.read.parquet(raw_path(raw_root, name)) for name in RAW_SCHEMAS})
+    job.__name__ = f"{probe.__name__}_job"
+    job.__qualname__ = job.__name__
+    job.__doc__ = probe.__doc__
+    return job
+
+
+duplicate_rows_job = _as_delivered_job(duplicate_rows)
+null_counts_job = _as_delivered_job(null_counts)
 category_value_counts_job = _raw_job(category_value_counts)
-schema_profile_job = _raw_job(schema_profile)
+schema_profile_job = _as_delivered_job(schema_profile)
 non_numeric_zip_codes_job = _raw_job(non_numeric_zip_codes)
 key_uniqueness_job = _raw_job(key_uniqueness)
 duplicate_line_keys_job = _raw_job(duplicate_line_keys)
 fk_violations_job = from_raw(fk_violations)
 max_lengths_job = from_raw(max_lengths)
+dimension_duplicate_keys_job = from_raw(dimension_duplicate_keys)
 
 # ------------------------------------------------------------ reference SQL
 

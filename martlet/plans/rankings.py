@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.money import percent, sum_money
 from martlet.operators.ordered import rank, running_total_through_ties
-from martlet.plans.common import from_raw, with_customers, with_products
+from martlet.plans.common import from_raw, summed, with_customers, with_products
 from martlet.plans.star import STAR_CTES_SQL
 
 
@@ -25,7 +25,8 @@ def product_rank_in_category(star, kind: str = "rank") -> DataFrame:
     """
     if kind not in ("rank", "dense"):
         raise ValueError("kind must be 'rank' or 'dense'")
-    lines = with_products(star.fact, star, ("product_id", "product_name", "product_category"))
+    lines = with_products(summed(star.fact, ["product_key"], "net_amount"), star,
+                          ("product_id", "product_name", "product_category"))
     per_product = lines.groupBy("product_id", "product_name", "product_category") \
         .agg(sum_money(F.col("net_amount")).alias("rev"))
     ranked = rank(per_product, "rev", "rnk", descending=True, group="product_category",
@@ -35,7 +36,8 @@ def product_rank_in_category(star, kind: str = "rank") -> DataFrame:
 
 def product_contribution(star) -> DataFrame:
     """Each product's share of its category's net revenue."""
-    lines = with_products(star.fact, star, ("product_id", "product_name", "product_category"))
+    lines = with_products(summed(star.fact, ["product_key"], "net_amount"), star,
+                          ("product_id", "product_name", "product_category"))
     per_product = lines.groupBy("product_id", "product_name", "product_category") \
         .agg(sum_money(F.col("net_amount")).alias("product_rev"))
     per_category = per_product.groupBy("product_category") \
@@ -50,7 +52,7 @@ def product_contribution(star) -> DataFrame:
 
 def pareto(star) -> DataFrame:
     """Pareto table of product names: revenue, share and cumulative share."""
-    lines = with_products(star.fact, star, ("product_name",))
+    lines = with_products(summed(star.fact, ["product_key"], "net_amount"), star, ("product_name",))
     per_name = lines.groupBy("product_name").agg(sum_money(F.col("net_amount")).alias("revenue"))
     total = per_name.agg(F.sum("revenue").alias("_total"))
     cum = running_total_through_ties(per_name, "revenue", "revenue", "_cum", descending=True)
@@ -68,7 +70,8 @@ def pareto_top30(star, top: int = 30) -> DataFrame:
 
 def region_profit_rank(star) -> DataFrame:
     """Customer states ranked by total profit (states are a small vocabulary)."""
-    per_state = (with_customers(star.fact, star, ("customer_state",)).groupBy("customer_state")
+    per_state = (with_customers(summed(star.fact, ["customer_key"], "profit_amount"), star, ("customer_state",))
+                 .groupBy("customer_state")
                  .agg(sum_money(F.col("profit_amount")).alias("total_profit_in_state")))
     return per_state.select(F.col("customer_state").alias("state"), "total_profit_in_state",
                             F.rank().over(Window.orderBy(F.desc("total_profit_in_state")))
@@ -77,7 +80,8 @@ def region_profit_rank(star) -> DataFrame:
 
 def brand_rank_in_category(star) -> DataFrame:
     """Brands ranked by total profit within each product category."""
-    per_brand = (with_products(star.fact, star, ("product_category", "brand"))
+    per_brand = (with_products(summed(star.fact, ["product_key"], "profit_amount"), star,
+                               ("product_category", "brand"))
                  .groupBy("product_category", "brand")
                  .agg(sum_money(F.col("profit_amount")).alias("brand_total_profit")))
     w = Window.partitionBy("product_category").orderBy(F.desc("brand_total_profit"))

@@ -37,9 +37,9 @@ from martlet.functions.text import (ascii_fold, blank_to_null,
 from martlet.operators.ordered import sequence_numbers
 from martlet.operators.versions import key_versions
 from martlet.session import store_table
-from martlet.sources.raw import read_raw_tables
+from martlet.sources.raw import files_state, read_raw_tables
 from martlet.sources.schemas import MONEY, ORDER_LINES, STAR_SCHEMAS
-from martlet.sources.sinks import read_published
+from martlet.sources.sinks import published_together, read_published
 
 # Categories whose parent is the whole category name even though they
 # contain '_' (their first word alone would be misleading).
@@ -172,15 +172,15 @@ class Star:
             .otherwise(title_after_non_letter(F.split(c, "_").getItem(0)))
         cats = per_cat.withColumn("_parent", parent)
         # Most common parent by product count (ties: smallest name); one row.
-        mode = (cats.groupBy("_parent").agg(F.sum("_products").alias("_n"))
+        mode = (cats.where(F.col("_parent") != "Not Found").groupBy("_parent").agg(F.sum("_products").alias("_n"))
                 .orderBy(F.desc("_n"), F.asc("_parent")).limit(1)
                 .select(F.col("_parent").alias("_mode")))
         fixed = F.when(F.col("_parent") == "Not Found", F.col("_mode")).otherwise(F.col("_parent"))
         fixed = F.when(fixed == "Fashio", F.lit("Fashion")).otherwise(fixed)
         seasonal = F.when(c.isin(*self.params.seasonal_categories), 1).otherwise(0) \
             if self.params.seasonal_categories else F.lit(0)
-        # The mode is a single row.
-        dim = (cats.crossJoin(F.broadcast(mode))
+        # The mode is a single row, or none if no category has a parent.
+        dim = (cats.join(F.broadcast(mode), F.lit(True), "left")
                .select("product_category", fixed.alias("parent_category"),
                        seasonal.cast("int").alias("seasonal_flag")))
         keyed = sequence_numbers(dim, ["product_category"], "category_key")
@@ -306,22 +306,6 @@ class Star:
         """
         return self._stored(self.lookup_keys(self.fact_lines), "fact_order_line")
 
-    def prepare(self, concurrent: int = 4) -> Star:
-        """Build the keyed dimensions and the fact now, independent ones at once.
-
-        Products, customers, shipping and payment types do not depend on one
-        another, so their jobs are submitted from separate threads and run
-        side by side; categories (which need products) and the fact follow.
-        """
-        from concurrent.futures import ThreadPoolExecutor
-
-        independent = ("dim_products", "dim_customers", "dim_shipping", "dim_payments")
-        with ThreadPoolExecutor(max_workers=concurrent) as pool:
-            list(pool.map(lambda name: getattr(self, name), independent))
-        self.dim_category
-        self.fact
-        return self
-
     def register_views(self, prefix: str = "") -> list[str]:
         """Register every star table as a temporary view for ``spark.sql``.
 
@@ -348,9 +332,11 @@ class PublishedStar:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Resolved once: a load that ends meanwhile cannot mix two states.
+        self.versions = published_together(spark, root)
 
     def _table(self, name: str) -> DataFrame:
-        df = read_published(self.spark, self.root, name)
+        df = read_published(self.spark, self.root, name, self.versions)
         if df is None:
             raise FileNotFoundError(f"table {name} is not published under {self.root}")
         return df
@@ -388,22 +374,22 @@ class PublishedStar:
         return self._table("rejected_lines")
 
 
-_STARS: dict[tuple[int, str], Star] = {}
+_STARS: dict[tuple[int, str, str], Star] = {}
 
 
 def star_from_raw(spark: SparkSession, raw_root: str, params: StarParams | None = None) -> Star:
     """The star over the raw exports under ``raw_root``.
 
-    One Star object is kept per session and folder; its keyed dimensions and
-    fact are built once (independent dimensions concurrently) and stored, so
-    every analytic run in the session starts from them.
+    One Star object is kept per session, folder and state of its files; a table
+    is built and stored when an analytic first uses it.  Changed exports give a
+    new star.
     """
     if params is not None:
-        return Star(read_raw_tables(spark, raw_root), params, materialize=True).prepare()
-    key = (id(spark._jsparkSession), raw_root)
+        return Star(read_raw_tables(spark, raw_root), params, materialize=True)
+    key = (id(spark._jsparkSession), raw_root, files_state(spark, raw_root))
     star = _STARS.get(key)
     if star is None:
-        star = Star(read_raw_tables(spark, raw_root), materialize=True).prepare()
+        star = Star(read_raw_tables(spark, raw_root), materialize=True)
         _STARS[key] = star
     return star
 

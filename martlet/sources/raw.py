@@ -18,15 +18,19 @@ from martlet.sources.schemas import RAW_SCHEMAS
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns by name, in declared order, cast to type."""
+    """Select the declared columns by name, in declared order, cast to type.
+
+    A missing column raises ``ValueError``: taking it for nulls would change
+    every figure that depends on it.
+    """
     present = {c.lower(): c for c in df.columns}
+    missing = [field.name for field in schema.fields if field.name.lower() not in present]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        src = present.get(field.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+        source = present[field.name.lower()]
+        cols.append(F.col(f"`{source}`").cast(field.dataType).alias(field.name))
     return df.select(cols)
 
 
@@ -39,7 +43,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     # All columns arrive as text (no inference); ``conform`` then matches them
     # by name and casts to the declared types.
     raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-           .option("inferSchema", False).csv(path))
+           .option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path))
     renamed = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     return conform(renamed, schema)
 
@@ -57,6 +61,17 @@ def raw_path(root: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
+def files_state(spark: SparkSession, root: str, fmt: str = "parquet") -> str:
+    """Names, sizes and times of the raw exports' files; it changes when they do."""
+    state = []
+    for name in RAW_SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(raw_path(root, name, fmt))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            state += [f"{x.getPath()}:{x.getLen()}:{x.getModificationTime()}" for x in files.listStatus(path)]
+    return "|".join(sorted(state))
+
+
 def read_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                     names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
     """Read the six raw exports from ``root`` with their declared schemas."""

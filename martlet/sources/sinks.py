@@ -5,7 +5,8 @@ version folder ``<root>/<name>/v-<stamp>-<id>/`` (parquet, plus header CSV
 when asked) and only then is the small pointer file ``_CURRENT`` replaced by
 an atomic rename.  Readers resolve the pointer, so they see either the old or
 the new version, never a half-written one; re-running a job publishes an
-equal version instead of appending twice.  Old versions are left in place
+equal version instead of appending twice.  Tables that belong together are
+published by one pointer file in the root folder.  Old versions are left in place
 for the storage's own retention rules.
 """
 
@@ -22,7 +23,7 @@ POINTER = "_CURRENT"
 # stops at milliseconds), with an explicit UTC offset, and keep blanks around
 # text values (the writer would trim them by default).
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-CSV_WRITE_OPTIONS = {"header": "true", "timestampFormat": CSV_TIMESTAMP_FORMAT,
+CSV_WRITE_OPTIONS = {"header": "true", "escape": "\"", "timestampFormat": CSV_TIMESTAMP_FORMAT,
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -37,30 +38,48 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the published version of table ``name``, or None."""
-    jvm, fs, _ = _jvm_fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(_join(root, name, POINTER))
+def _read_pointer(spark: SparkSession, folder: str) -> str | None:
+    jvm, fs, _ = _jvm_fs(spark, folder)
+    pointer = jvm.org.apache.hadoop.fs.Path(_join(folder, POINTER))
     if not fs.exists(pointer):
         return None
     stream = fs.open(pointer)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine()
+        return bytes(stream.readAllBytes()).decode("utf-8").strip()
     finally:
         stream.close()
-    return _join(root, name, version.strip()) if version else None
 
 
-def _publish_pointer(spark: SparkSession, root: str, name: str, version: str) -> None:
-    jvm, fs, hconf = _jvm_fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(_join(root, name, f".{POINTER}.{uuid.uuid4().hex}"))
+def published_together(spark: SparkSession, root: str) -> dict[str, str]:
+    """Version of every table that was published as part of one set."""
+    return dict(line.split("=", 1) for line in (_read_pointer(spark, root) or "").splitlines())
+
+
+def publish_together(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Make the given version of every table visible in one step."""
+    _write_pointer(spark, root, "\n".join(f"{name}={version}" for name, version in sorted(versions.items())))
+
+
+def current_version(spark: SparkSession, root: str, name: str,
+                    versions: dict[str, str] | None = None) -> str | None:
+    """Folder of the published version of table ``name``, or None.
+
+    ``versions`` is a set resolved earlier, for reading several tables of one state.
+    """
+    versions = published_together(spark, root) if versions is None else versions
+    version = versions.get(name) or _read_pointer(spark, _join(root, name))
+    return _join(root, name, version) if version else None
+
+
+def _write_pointer(spark: SparkSession, folder: str, text: str) -> None:
+    jvm, fs, hconf = _jvm_fs(spark, folder)
+    tmp = jvm.org.apache.hadoop.fs.Path(_join(folder, f".{POINTER}.{uuid.uuid4().hex}"))
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    final = jvm.org.apache.hadoop.fs.Path(_join(root, name, POINTER))
+    final = jvm.org.apache.hadoop.fs.Path(_join(folder, POINTER))
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), hconf)
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
@@ -69,9 +88,22 @@ def _publish_pointer(spark: SparkSession, root: str, name: str, version: str) ->
 
 def write_table(df: DataFrame, root: str, name: str, csv: bool = False,
                 partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of table ``name`` and publish it.
+    """Write ``df`` as a new version of table ``name`` and publish it; returns its folder."""
+    spark = df.sparkSession
+    version = write_version(df, root, name, csv, partition_by)
+    together = published_together(spark, root)
+    if name in together:
+        publish_together(spark, root, {**together, name: version})
+    else:
+        _write_pointer(spark, _join(root, name), version)
+    return _join(root, name, version)
+
+
+def write_version(df: DataFrame, root: str, name: str, csv: bool = False,
+                  partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of table ``name`` that no reader sees yet.
 
-    Returns the version folder.  The parquet copy is under ``parquet/``; with
+    Returns the version.  The parquet copy is under ``parquet/``; with
     ``csv=True`` a header CSV copy is written under ``csv/`` as well.
     """
     spark = df.sparkSession
@@ -84,13 +116,13 @@ def write_table(df: DataFrame, root: str, name: str, csv: bool = False,
     if csv:
         spark.read.parquet(_join(folder, "parquet")).write.mode("errorifexists") \
             .options(**CSV_WRITE_OPTIONS).csv(_join(folder, "csv"))
-    _publish_pointer(spark, root, name, version)
-    return folder
+    return version
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def read_published(spark: SparkSession, root: str, name: str,
+                   versions: dict[str, str] | None = None) -> DataFrame | None:
     """The published version of table ``name`` (parquet), or None if absent."""
-    folder = current_version(spark, root, name)
+    folder = current_version(spark, root, name, versions)
     if folder is None:
         return None
     return spark.read.parquet(_join(folder, "parquet"))

@@ -26,7 +26,7 @@ BATCH_COL = "batch_id"
 
 # Version of the snapshot-log layout; default work folders carry it, so a
 # changed layout starts a fresh stream instead of misreading an old log.
-LOG_FORMAT = "v1"
+LOG_FORMAT = "v2"
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,

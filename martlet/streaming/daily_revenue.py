@@ -26,7 +26,8 @@ from martlet.sources.sinks import read_published, write_table
 from martlet.streaming.common import (LOG_FORMAT, latest_snapshots, read_log, run_available,
                                       snapshot_sink, stream_source)
 
-LATENESS = "7 days"
+# Spark drops rows at the watermark itself; those exactly seven days old still count.
+LATENESS = "7 days 1 second"
 GROUP = ["order_id", "product_id", "order_purchase_timestamp"]
 LINE_FIELDS = [f.name for f in ORDER_LINES.fields if f.name not in ("order_id", "product_id")]
 
