@@ -88,7 +88,7 @@ def dart_signature(keys: np.ndarray, weights: np.ndarray | None = None,
     else:
         units = np.ceil(weights).astype(np.int64)
         layer = np.arange(units.sum()) - np.repeat(np.cumsum(units) - units, units)
-        regions = _mixed(np.repeat(keys, units) + layer.astype(np.uint64) * _STEP)
+        regions = _mixed(np.repeat(_mixed(keys), units) + layer.astype(np.uint64) * _STEP)
         share = np.minimum(np.repeat(weights, units) - layer, 1.0)
     if not len(regions):
         return signature

@@ -41,7 +41,7 @@ def _codes(text: str) -> np.ndarray:
 
 def _transitions(samples: list[str]) -> np.ndarray:
     """Log probability of each character after the one before it."""
-    counts = np.full((_START + 1, _START), 0.5)
+    counts = np.full((_START + 1, _START), 0.05)
     for sample in samples:
         codes = _codes(sample)
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
