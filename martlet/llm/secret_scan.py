@@ -40,11 +40,16 @@ def _codes(text: str) -> np.ndarray:
 
 
 def _transitions(samples: list[str]) -> np.ndarray:
-    """Log probability of each character after the one before it."""
-    counts = np.full((_START + 1, _START), 0.05)
+    """Log probability of each character after the one before it.
+
+    Rare pairs lean on how common the second character is by itself.
+    """
+    counts = np.zeros((_START + 1, _START))
     for sample in samples:
         codes = _codes(sample)
         np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    alone = counts.sum(axis=0) + 0.1
+    counts += 2 * alone / alone.sum()
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
