@@ -207,9 +207,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
     """
     signed = stored(_signed(docs, words), "signatures")
     first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = signed.join(first.select(F.col("first_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"])
+    distinct = (signed.where("size > 0").select("doc_id", "text_key", "bands")
+                .join(first.select(F.col("first_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"]))
 
-    in_band = distinct.where("size > 0").select("doc_id", F.posexplode("bands").alias("band", "value")).select(
+    in_band = distinct.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
         "doc_id", F.xxhash64("band", "value").alias("bucket"))
     crowded = in_band.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(in_band.join(crowded, "bucket"), "bands")
@@ -217,7 +218,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
     centres = (members.join(companions, "doc_id").groupBy("bucket")
                .agg(F.max_by("doc_id", F.struct("companions", -F.col("doc_id"))).alias("centre")))
     led = stored(members.join(centres, "bucket").select("bucket", "doc_id", "centre"), "centres")
-    sets = distinct.select("doc_id", "size", "shingles")
+    # Shingles are as large as the texts: only candidates' move on from here.
+    sets = stored(signed.select("doc_id", "size", "shingles").join(
+        led.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
 
     pairs = led.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     links = stored(_alike(pairs, sets, similarity), "alike")

@@ -77,10 +77,10 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> RandomnessModel:
 
     The sample is the ``sample_rows`` documents with the smallest hashes of
     doc_id.  Their words, and pairs joined as in identifiers, are the ordinary
-    strings; the known forms of secrets are left out.
+    strings; anything with a digit in it is left out, as it may be a secret.
     """
     rows = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    plain = F.regexp_replace("text", "[^A-Za-z]+", " ")
+    plain = F.regexp_replace(F.regexp_replace("text", r"\S*[0-9]\S*", " "), "[^A-Za-z]+", " ")
     words = [row.word for row in rows.select(F.explode(F.split(plain, " ")).alias("word"))
              .where("length(word) between 2 and 40").groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(20_000).collect()]
