@@ -60,25 +60,35 @@ def fingerprint(text: Column, words: bytes) -> Column:
     """
     known = F.lit(bytearray(words))
 
-    def subsets(kept: Column) -> Column:
+    def sized(kept: Column) -> Column:
         level = F.when(F.size(kept) > 0, F.floor(F.log2(F.size(kept).cast("double"))).cast("int")).otherwise(-1)
+        return F.struct(kept.alias("terms"), level.alias("level"), F.pow(F.lit(2.0), level).cast("long").alias("share"))
 
-        def at(step: int, seed: Column) -> Column:
-            share = F.pow(F.lit(2.0), level + step).cast("long")
-            inside = F.filter(kept, lambda t: F.pmod(F.xxhash64(t, seed), share) == 0)
-            return F.when(F.size(inside) > 0, F.substring(F.lower(F.hex(F.xxhash64(F.sort_array(inside)))), -8, 8))
+    def within(kept: Column, seed: Column, share: Column) -> Column:
+        return F.filter(kept, lambda t: F.pmod(F.xxhash64(t, seed), share) == 0)
 
-        seeds = F.sequence(F.lit(1), F.lit(SUBSETS))
-        return F.struct(level.alias("level"), F.transform(seeds, lambda s: at(0, s)).alias("wide"),
-                        F.transform(seeds, lambda s: at(1, s)).alias("thin"))
+    def subsets(text: Column) -> Column:
+        seeds = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
+        return F.struct(text["level"].alias("level"), (text["share"] * 2).alias("share"),
+                        F.transform(seeds, lambda s: within(text["terms"], s, text["share"])).alias("wide"))
+
+    def hashes(text: Column) -> Column:
+        def one(kept: Column) -> Column:
+            return F.when(F.size(kept) > 0, F.substring(F.lower(F.hex(F.xxhash64(F.sort_array(kept)))), -8, 8))
+        # A thin subset is part of the wide one with the same seed.
+        return F.struct(text["level"].alias("level"), F.transform(text["wide"], one).alias("wide"), F.transform(
+            text["wide"], lambda kept, seed: one(within(kept, seed, text["share"]))).alias("thin"))
 
     def with_terms(every: Column) -> Column:
         chosen = F.filter(every, lambda t: F.substring(known, _bucket(t) + 1, F.lit(1)) == F.lit(bytearray(b"1")))
         return F.when(F.size(chosen) > 0, chosen).otherwise(every)
 
-    # Binding each step to a one-element array keeps it from being worked out again.
-    chosen = F.transform(F.array(terms(text)), with_terms)
-    return F.element_at(F.transform(chosen, subsets), 1)
+    # A one-element array between two steps keeps the first from being worked out
+    # again for every element of the second.
+    found = F.array(terms(text))
+    for step in (with_terms, sized, subsets, hashes):
+        found = F.transform(found, step)
+    return F.element_at(found, 1)
 
 
 def as_text(mark: Column) -> Column:
