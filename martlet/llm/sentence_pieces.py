@@ -51,33 +51,33 @@ def encoded_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataF
                  F.col("start") + longest, F.length("word") + 1))).alias("end"))
              .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("end") - F.col("start")))
              .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
-    lattice = edges.groupBy("word").agg(F.collect_list(F.struct("start", "end", "score", "id", "piece")).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("score")).alias("turn"), "start", "end", "id"))).alias("edges"))
 
-    def merged(cuts: Column, _: Column) -> Column:
-        """``cuts`` without the one inside the best piece that spans two parts."""
-        def joins_two(edge: Column) -> Column:
-            at = F.array_position(cuts, edge["start"])
-            return (at > 0) & (F.get(cuts, (at + 1).cast("int")) == edge["end"])
+    def is_part(cuts: Column, edge: Column, parts: int) -> Column:
+        """Whether ``edge`` spans exactly so many neighbouring parts."""
+        at = F.array_position(cuts, edge["start"]).cast("int")
+        return (at > 0) & (F.get(cuts, at + (parts - 1)) == edge["end"])
 
-        best = F.array_max(F.transform(F.filter("longer", joins_two), lambda edge: F.struct(
-            edge["score"].alias("score"), (-edge["start"]).alias("left"),
-            F.get(cuts, F.array_position(cuts, edge["start"]).cast("int")).alias("cut"))))
-        return F.coalesce(F.array_remove(cuts, best["cut"]), cuts)
+    def merged(cuts: Column, edge: Column) -> Column:
+        """``cuts`` without the one inside ``edge``, if it joins two parts."""
+        inner = F.get(cuts, F.array_position(cuts, edge["start"]).cast("int"))
+        return F.when(is_part(cuts, edge, 2), F.array_remove(cuts, inner)).otherwise(cuts)
 
     def ids(edge: Column) -> Column:
-        code = F.hex(F.encode(edge["piece"], "UTF-8"))
+        code = F.hex(F.encode(F.substring(F.col("word"), edge["start"], F.lit(1)), "UTF-8"))
         count = (F.length(code) / 2).cast("int")
         as_bytes = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.conv(
             F.substring(code, i * 2 + 1, F.lit(2)), 16, 10).cast("int") + first_byte)
         return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(as_bytes)
 
-    length = F.length("word")
-    cuts = F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(1), length + 1), merged)
-    chosen = F.filter("edges", lambda edge: (F.array_position("cuts", edge["start"]) > 0) & (
-        F.get(F.col("cuts"), F.array_position("cuts", edge["start"]).cast("int")) == edge["end"]))
+    # A piece was trained from two pieces of higher scores, so that one pass by
+    # falling score finds every merge when its turn comes.
     longer = F.filter("edges", lambda edge: edge["end"] > edge["start"] + 1)
-    return lattice.withColumn("longer", longer).withColumn("cuts", cuts).select(
-        "word", F.flatten(F.transform(F.array_sort(chosen), ids)).alias("ids"))
+    cuts = F.aggregate(longer, F.sequence(F.lit(1), F.length("word") + 1), merged)
+    chosen = F.filter("edges", lambda edge: is_part(F.col("cuts"), edge, 1))
+    in_order = F.array_sort(F.transform(chosen, lambda edge: F.struct(edge["start"].alias("start"), ids(edge).alias("ids"))))
+    return lattice.withColumn("cuts", cuts).select("word", F.flatten(in_order["ids"]).alias("ids"))
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
