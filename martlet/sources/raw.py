@@ -48,6 +48,33 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return conform(renamed, schema)
 
 
+UNREADABLE = "_unreadable"
+
+
+def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Header CSV with declared columns by name; lines that do not fit are marked.
+
+    Column ``_unreadable`` holds such a line as JSON and is null for every other:
+    a value does not fit its type, or the line has too few or too many fields.
+    Only empty fields are null.  A missing column raises ``ValueError``.
+    """
+    reader = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
+              .option("multiLine", True))
+    header = [name.lstrip("\ufeff") for name in reader.csv(path).columns]
+    missing = [name for name in schema.names if name.lower() not in map(str.lower, header)]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    fields = ", ".join(f"`{name}` string" for name in [*header, "_misfit"])
+    lines = reader.option("columnNameOfCorruptRecord", "_misfit").schema(fields).csv(path)
+    texts = {field.name: F.nullif(F.col(f"`{field.name}`"), F.lit("")) for field in schema}
+    values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
+    unfit = F.col("_misfit").isNotNull()
+    for name in schema.names:
+        unfit = unfit | (texts[name].isNotNull() & values[name].isNull())
+    return lines.select(*[value.alias(name) for name, value in values.items()],
+                        F.when(unfit, F.to_json(F.struct("*"))).alias(UNREADABLE))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read one table in ``fmt`` with a declared schema."""
