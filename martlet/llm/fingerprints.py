@@ -32,12 +32,14 @@ def lexicon(docs: DataFrame, most_share: float = MOST_SHARE,
             least_documents: int = LEAST_DOCUMENTS) -> bytes:
     """One byte per hash bucket: 1 if its terms lie within the frequency band.
 
-    Document frequencies cover all of ``docs`` and are counted per bucket, so
-    the lexicon stays a megabyte however many terms there are.
+    Document frequencies cover all of ``docs``, where copies of a text count
+    once, and are counted per bucket, so the lexicon stays a megabyte however
+    many terms there are.
     """
     spark = docs.sparkSession
-    buckets = docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _bucket))).alias("bucket"))
-    most = docs.count() * most_share
+    texts = docs.select("text").distinct()
+    buckets = texts.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _bucket))).alias("bucket"))
+    most = docs.select(F.xxhash64("text")).distinct().count() * most_share
     used = buckets.groupBy("bucket").count().where(
         (F.col("count") >= least_documents) & (F.col("count") <= max(most, least_documents))).select("bucket")
     every = spark.range(1 << _BUCKET_BITS).select(F.col("id").cast("int").alias("bucket"))
@@ -55,8 +57,12 @@ def fingerprint(text: Column, words: bytes) -> Column:
     Subsets of level k hold one in 2**k terms of the lexicon.  The level follows
     the number of terms, and the next one is given too, so that texts of
     slightly different lengths can be compared.  A subset without a term of the
-    text is null.  A text without terms in the lexicon uses all its terms; one
-    without any has level -1.
+    text is null; a text without any terms has level -1.
+
+    Where less than a third of a text's terms are in the lexicon, as in one of
+    many near copies, some of its other terms are used too, and all of them from
+    a sixth down.  Their share changes gradually and they are chosen by their
+    hashes, so a text and its edited copy use much the same ones.
     """
     known = F.lit(bytearray(words))
 
@@ -79,14 +85,20 @@ def fingerprint(text: Column, words: bytes) -> Column:
         return F.struct(text["level"].alias("level"), F.transform(text["wide"], one).alias("wide"), F.transform(
             text["wide"], lambda kept, seed: one(within(kept, seed, text["share"]))).alias("thin"))
 
-    def with_terms(every: Column) -> Column:
-        chosen = F.filter(every, lambda t: F.substring(known, _bucket(t) + 1, F.lit(1)) == F.lit(bytearray(b"1")))
-        return F.when(F.size(chosen) > 0, chosen).otherwise(every)
+    def looked_up(every: Column) -> Column:
+        return F.struct(every.alias("every"), F.filter(every, lambda t: F.substring(
+            known, _bucket(t) + 1, F.lit(1)) == F.lit(bytearray(b"1"))).alias("chosen"))
+
+    def with_others(text: Column) -> Column:
+        size, chosen = F.size(text["every"]), F.size(text["chosen"])
+        others = F.filter(F.array_except(text["every"], text["chosen"]), lambda t: F.pmod(
+            F.shiftright(t, 32), F.lit(1024)) * size < (2 * size - 6 * chosen) * 1024)
+        return F.when(3 * chosen >= size, text["chosen"]).otherwise(F.concat(text["chosen"], others))
 
     # A one-element array between two steps keeps the first from being worked out
     # again for every element of the second.
     found = F.array(terms(text))
-    for step in (with_terms, sized, subsets, hashes):
+    for step in (looked_up, with_others, sized, subsets, hashes):
         found = F.transform(found, step)
     return F.element_at(found, 1)
 

@@ -74,3 +74,24 @@ def test_fingerprints_survive_edits(spark):
     near = [r for r in rows if r.doc_id < 60]
     assert np.mean([r.edited for r in near]) > np.mean([r.other for r in near]) + 0.25
     assert all(r.same and r.edited == 1.0 for r in rows if r.doc_id >= 60)
+
+
+@pytest.mark.parametrize("changed", [0, 3])
+def test_fingerprints_of_many_copies_survive_edits(spark, changed):
+    words = [f"term{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(3000)]
+    random = np.random.default_rng(9)
+    texts = [" ".join(random.choice(words, 300)) for _ in range(60)]
+    copied = random.choice(words, 300)
+    copies = []
+    for _ in range(40):
+        copy = copied.copy()
+        copy[random.choice(300, changed, replace=False)] = random.choice(words, changed)
+        copies.append(" ".join(copy))
+    pairs = [(t, t[:len(t) * 3 // 4] + o[:len(t) // 4], o) for t, o in zip(copies, texts)]
+    docs = spark.createDataFrame(pairs + [(t, t, t) for t in texts], "text string, edited string, other string")
+    known = fingerprints.lexicon(docs, most_share=0.3)
+    mark = {name: fingerprints.fingerprint(F.col(name), known) for name in ("text", "edited", "other")}
+    row = docs.where("text != edited").select(*[m.alias(n) for n, m in mark.items()]).select(
+        F.avg(fingerprints.likeness(F.col("text"), F.col("edited"))).alias("edited"),
+        F.avg(fingerprints.likeness(F.col("text"), F.col("other"))).alias("other")).first()
+    assert row.edited > row.other + 0.25
