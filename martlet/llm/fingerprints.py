@@ -9,13 +9,15 @@ changes some of the hashes and leaves the others.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from martlet.llm.storage import stored
+
 SUBSETS = 32
 MOST_SHARE = 0.02  # terms in more of the documents are too common
 LEAST_DOCUMENTS = 2
-_BUCKET_BITS = 20
-_CHUNK_BITS = 12
+_LEAST_BYTES = 1 << 16
 
 
 def terms(text: Column) -> Column:
@@ -24,31 +26,33 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-def _bucket(term: Column) -> Column:
-    return F.pmod(term, F.lit(1 << _BUCKET_BITS)).cast("int")
+def _places(term: Column, size: Column) -> tuple[Column, Column]:
+    """The two bits of a term in a lexicon of ``size`` bytes, which hold seven bits each."""
+    return F.pmod(term, size * 7), F.pmod(F.xxhash64(term), size * 7)
 
 
 def lexicon(docs: DataFrame, most_share: float = MOST_SHARE,
             least_documents: int = LEAST_DOCUMENTS) -> bytes:
-    """One byte per hash bucket: 1 if its terms lie within the frequency band.
+    """Bits of the terms within the frequency band; a term is in if both of its bits are set.
 
     Document frequencies cover all of ``docs``, where copies of a text count
-    once, and are counted per bucket, so the lexicon stays a megabyte however
-    many terms there are.
+    once, and are counted for every term.  The lexicon grows with its terms, two
+    bytes each, so that at any size at most one in fifty others seems to be in.
     """
-    spark = docs.sparkSession
-    texts = docs.select("text").distinct()
-    buckets = texts.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), _bucket))).alias("bucket"))
-    most = docs.select(F.xxhash64("text")).distinct().count() * most_share
-    used = buckets.groupBy("bucket").count().where(
-        (F.col("count") >= least_documents) & (F.col("count") <= max(most, least_documents))).select("bucket")
-    every = spark.range(1 << _BUCKET_BITS).select(F.col("id").cast("int").alias("bucket"))
-    flags = every.join(used.withColumn("flag", F.lit("1")), "bucket", "left").select(
-        F.shiftright("bucket", _CHUNK_BITS).alias("chunk"),
-        F.struct("bucket", F.coalesce("flag", F.lit("0")).alias("flag")).alias("entry"))
-    chunks = flags.groupBy("chunk").agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list("entry")), lambda e: e["flag"]), "").alias("flags"))
-    return "".join(row.flags for row in chunks.orderBy("chunk").collect()).encode("ascii")
+    # The null that is added to each text's terms counts the texts.
+    found = docs.select("text").distinct().select(F.explode(F.concat(
+        terms(F.col("text")), F.array(F.lit(None).cast("long")))).alias("term"))
+    counts = stored(found.groupBy("term").count(), "term-counts")
+    texts = counts.where("term is null").first()
+    most = max(texts["count"] * most_share if texts else 0, least_documents)
+    used = counts.where(F.col("term").isNotNull() & F.col("count").between(least_documents, most))
+    size = max(_LEAST_BYTES, 2 * used.count())
+    bits = used.select(F.explode(F.array(*_places(F.col("term"), F.lit(size)))).alias("bit"))
+    filled = bits.groupBy(F.expr("bit div 7").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(bit % 7 as int))")).cast("byte").alias("value")).toArrow()
+    words = np.zeros(size, np.uint8)
+    words[filled["at"].to_numpy()] = filled["value"].to_numpy()
+    return words.tobytes()
 
 
 def fingerprint(text: Column, words: bytes) -> Column:
@@ -85,9 +89,15 @@ def fingerprint(text: Column, words: bytes) -> Column:
         return F.struct(text["level"].alias("level"), F.transform(text["wide"], one).alias("wide"), F.transform(
             text["wide"], lambda kept, seed: one(within(kept, seed, text["share"]))).alias("thin"))
 
+    def is_set(bit: Column) -> Column:
+        byte = F.substring(known, (F.floor(bit / 7) + 1).cast("int"), F.lit(1))
+        return F.getbit(F.ascii(byte.cast("string")), F.pmod(bit, F.lit(7)).cast("int")) == 1
+
     def looked_up(every: Column) -> Column:
-        return F.struct(every.alias("every"), F.filter(every, lambda t: F.substring(
-            known, _bucket(t) + 1, F.lit(1)) == F.lit(bytearray(b"1"))).alias("chosen"))
+        def inside(term: Column) -> Column:
+            one, two = _places(term, F.lit(len(words)))
+            return is_set(one) & is_set(two)
+        return F.struct(every.alias("every"), F.filter(every, inside).alias("chosen"))
 
     def with_others(text: Column) -> Column:
         size, chosen = F.size(text["every"]), F.size(text["chosen"])

@@ -95,3 +95,14 @@ def test_fingerprints_of_many_copies_survive_edits(spark, changed):
         F.avg(fingerprints.likeness(F.col("text"), F.col("edited"))).alias("edited"),
         F.avg(fingerprints.likeness(F.col("text"), F.col("other"))).alias("other")).first()
     assert row.edited > row.other + 0.25
+
+
+def test_words_of_one_text_stay_out_of_a_large_lexicon(spark):
+    shared = " ".join(f"shared{i}" for i in range(60))
+    once = " ".join(f"once{i}" for i in range(40))
+    many = spark.range(400).select(F.expr(
+        "array_join(transform(sequence(1, 4000), i -> concat('w', id * 4000 + i)), ' ')").alias("text"))
+    few = spark.createDataFrame([(shared,), (f"{shared} {once}",)], "text string")
+    known = fingerprints.lexicon(many.union(few))
+    marks = few.select(fingerprints.as_text(fingerprints.fingerprint(F.col("text"), known)).alias("mark"))
+    assert marks.distinct().count() == 1
