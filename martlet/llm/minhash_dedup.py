@@ -247,14 +247,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every group of near-duplicates: that with the smallest doc_id.
+    """One row of every group of near-duplicates: that with the smallest doc_id.
 
-    Columns stay as they are.  Rows without a doc_id stay; rows that repeat a
-    doc_id are kept or dropped together.
+    Columns stay as they are.  Every row counts by itself, also where rows share
+    a doc_id or have none; one without a doc_id is kept only if its whole group
+    has none.
     """
-    groups = near_duplicate_groups(docs)
-    dropped = groups.groupBy("doc_id").agg(F.min("group_id").alias("group_id")).where("group_id < doc_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Stored, as row numbers may differ when they are worked out again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")),
+                  "rows")
+    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("number").alias("number"))
+    kept = (rows.select("number", order.alias("order"))
+            .join(groups.withColumnRenamed("doc_id", "number"), "number")
+            .groupBy("group_id").agg(F.min("order")["number"].alias("number")))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
