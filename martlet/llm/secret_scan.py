@@ -28,6 +28,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_PART = re.compile(r"[A-Za-z0-9+/_=-]{8,}")  # of a candidate, beside what a pattern found in it
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _START = len(_ALPHABET)
@@ -91,8 +92,9 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> RandomnessModel:
 def find_secrets(text: str | None, model: RandomnessModel, least: float = 1.0) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in the whole text, in code points.
 
-    ``kind`` is a place in ``KINDS``.  Matches of one pattern never overlap; a
-    random string is reported only outside the other kinds' spans.
+    ``kind`` is a place in ``KINDS``.  Matches of one pattern never overlap.  The
+    other kinds' spans are cut out of a run of key characters, and each part that
+    is left is judged by itself.
     """
     if not text:
         return []
@@ -102,8 +104,14 @@ def find_secrets(text: str | None, model: RandomnessModel, least: float = 1.0) -
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    others = [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text) if model.score(m[0]) >= least]
-    found += [x for x in others if all(x[2] <= start or end <= x[0] for start, _, end in found)]
+    at, pieces = 0, []
+    for start, _, end in sorted(found):
+        if end > at:
+            pieces += (text[at:start], " " * (end - max(at, start)))
+            at = end
+    rest = "".join([*pieces, text[at:]])
+    found += [(part.start(), 3, part.end()) for run in _CANDIDATE.finditer(text)
+              for part in _PART.finditer(rest, run.start(), run.end()) if model.score(part[0]) >= least]
     return sorted(found)
 
 
