@@ -27,7 +27,7 @@ from martlet.llm.storage import Scratch, stored, table
 
 LONGEST = 5
 SHARDS = 4
-SLOTS = 1 << 24  # bytes that each scan sends to every executor
+SLOTS = 1 << 23  # bytes that each scan sends to every executor
 LEAST = 100
 BEST = 2000
 
@@ -172,7 +172,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST, longest: int = LONGES
             # At most one number per slot reaches the driver.
             filled = new.select("lang", "phrase", "length").mapInPandas(
                 lambda batches: _phrase_slots(batches, slots), "slot long").distinct().toPandas()["slot"].to_numpy(int)
-            sent.unpersist()
+            sent.destroy()
             if len(filled):
                 last = scan
                 since = since.copy()
