@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.session import checkpoint_dir
+from martlet.session import Scratch, checkpoint_dir
+
+__all__ = ["Scratch", "fresh_folder", "stored", "table"]
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -25,32 +27,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class Scratch:
-    """Intermediate tables of one job, deleted as soon as its results are written.
-
-    Use it in a ``with`` block and store what the caller gets before the block ends.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folders = spark, []
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def stored(self, df: DataFrame, label: str, *partition_by: str) -> DataFrame:
-        """Like :func:`stored`, in a folder that goes with this job."""
-        path = fresh_folder(self.spark, label)
-        self.folders.append(path)
-        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def __exit__(self, *failure) -> None:
-        context = self.spark.sparkContext
-        for folder in self.folders:  # each was made by this object
-            path = context._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
