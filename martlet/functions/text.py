@@ -51,7 +51,8 @@ def ascii_fold(col: Column) -> Column:
     character are kept; null stays null.
     """
     src, dst, multi = _fold_tables()
-    out = F.regexp_replace(col, r"\p{Mn}", "")  # accents written as characters of their own
+    # Accents written as characters of their own; in other scripts such marks are letters.
+    out = F.regexp_replace(col, r"(?<=\p{IsLatin}\p{Mn}{0,9})\p{Mn}", "")
     for ch, plain in multi.items():
         out = F.replace(out, F.lit(ch), F.lit(plain))
     return F.translate(out, src, dst)

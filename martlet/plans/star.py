@@ -21,6 +21,7 @@ checkpointed once by the ordered-position operator):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import cached_property
@@ -110,8 +111,10 @@ class Star:
     """
 
     def __init__(self, raw: dict[str, DataFrame], params: StarParams | None = None,
-                 materialize: bool = False):
+                 materialize: bool = False, number: Callable[[DataFrame, str, str], DataFrame] | None = None):
+        """``number`` adds a surrogate key to rows: (rows, natural key column, surrogate key column)."""
         self.raw = raw
+        self.number = number or (lambda rows, natural, key: sequence_numbers(rows, [natural], key))
         self.params = params or StarParams()
         self.materialize = materialize
         self.spark: SparkSession = next(iter(raw.values())).sparkSession
@@ -159,7 +162,7 @@ class Star:
                         words_capitalized(F.replace(category, F.lit("_"), F.lit(" "))))
         dim = p.select("product_id", category.alias("product_category"),
                        name.alias("product_name"), brand.alias("brand"))
-        keyed = sequence_numbers(dim, ["product_id"], "product_key")
+        keyed = self.number(dim, "product_id", "product_key")
         return keyed.select(*STAR_SCHEMAS["dim_products"].names)
 
     @cached_property
@@ -183,7 +186,7 @@ class Star:
         dim = (cats.join(F.broadcast(mode), F.lit(True), "left")
                .select("product_category", fixed.alias("parent_category"),
                        seasonal.cast("int").alias("seasonal_flag")))
-        keyed = sequence_numbers(dim, ["product_category"], "category_key")
+        keyed = self.number(dim, "product_category", "category_key")
         return self._stored(keyed.select(*STAR_SCHEMAS["dim_category"].names), "dim_category")
 
     @cached_property
@@ -193,14 +196,14 @@ class Star:
                        "customer_zip_code_prefix",
                        ascii_fold(F.col("customer_city")).alias("customer_city_english"),
                        "customer_state", "gender", "age_group")
-        keyed = sequence_numbers(dim, ["customer_id"], "customer_key")
+        keyed = self.number(dim, "customer_id", "customer_key")
         return keyed.select(*STAR_SCHEMAS["dim_customers"].names)
 
     @cached_property
     def dim_payments(self) -> DataFrame:
         types = (self.raw["order_payments"].where(F.col("payment_type").isNotNull())
                  .select("payment_type").distinct())
-        keyed = sequence_numbers(types, ["payment_type"], "payment_key")
+        keyed = self.number(types, "payment_type", "payment_key")
         return self._stored(keyed.select("payment_key", "payment_type"), "dim_payments")
 
     def shipping_keys(self) -> DataFrame:
@@ -223,7 +226,7 @@ class Star:
                        whole_days_between(F.col("order_purchase_timestamp"),
                                           F.col("order_estimated_delivery_date")).alias("delivery_days"),
                        "order_status")
-        keyed = sequence_numbers(dim, ["order_id"], "shipping_key")
+        keyed = self.number(dim, "order_id", "shipping_key")
         return keyed.select(*STAR_SCHEMAS["dim_shipping"].names)
 
     # -------------------------------------------------------------- fact
@@ -326,14 +329,44 @@ class Star:
                 "fact_order_line": self.fact, "rejected_lines": self.rejected_lines}
 
 
+# Names under which SQL texts find the tables of a published star.
+SQL_NAMES = {"fact": "fact_order_line", "date": "dim_date", "products": "dim_products", "customers": "dim_customers",
+             "category": "dim_category", "payments": "dim_payments", "shipping": "dim_shipping"}
+
+
 class PublishedStar:
-    """Star tables read back from a folder written by the star load."""
+    """Star tables read back from a folder written by the star load.
+
+    ``number`` picks an earlier version of the star; the newest is the default.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
         self.spark = spark
         self.root = root
         # Resolved once: a load that ends meanwhile cannot mix two states.
-        self.versions = published_together(spark, root)
+        self.versions = published_together(spark, root, number)
+        if number is not None and not self.versions:
+            raise FileNotFoundError(f"no version {number} of the star under {root}")
+
+    @cached_property
+    def _sql_session(self) -> SparkSession:
+        """A session of its own, so that several versions can be queried side by side."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        for name, table in SQL_NAMES.items():
+            read_published(session, self.root, table, self.versions).createOrReplaceTempView(name)
+        return session
+
+    def sql(self, text: str) -> DataFrame:
+        """Answer of an SQL text on this version of the star.
+
+        The text names the tables fact, date, products, customers, category,
+        payments and shipping.  A newer load changes no answer, not even one that is
+        still being computed.
+        """
+        return self._sql_session.sql(text)
 
     def _table(self, name: str) -> DataFrame:
         df = read_published(self.spark, self.root, name, self.versions)

@@ -106,3 +106,31 @@ def store_table(df, label: str):
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, deleted as soon as its results are written.
+
+    Use it in a ``with`` block and store what the caller gets before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def stored(self, df, label: str, *partition_by: str):
+        """Write ``df`` to a new folder that goes with this job and read it back."""
+        import uuid
+
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/scratch/{label}-{uuid.uuid4().hex}"
+        self.folders.append(path)
+        df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *failure) -> None:
+        context = self.spark.sparkContext
+        for folder in self.folders:  # each was made by this object
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StructType
 
 from martlet.sources.schemas import RAW_SCHEMAS
 
@@ -51,6 +51,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 UNREADABLE = "_unreadable"
 
 
+def _fits(text: Column, value: Column, kind: DataType) -> Column:
+    """Whether ``text`` is exactly a value of the declared type: nothing was rounded or cut off."""
+    if isinstance(kind, DecimalType):  # more decimals than declared, other than zeros
+        return F.coalesce(text.try_cast(DecimalType(38, min(38, kind.scale + 10))) == value, F.lit(False))
+    if isinstance(kind, DateType):  # a cast to date would drop a time
+        return value.isNotNull() & F.trim(text).rlike(r"^[+-]?\d{4,}-\d{1,2}-\d{1,2}$")
+    if isinstance(kind, IntegralType):  # a cast to a whole number would drop a fraction
+        return value.isNotNull() & F.trim(text).rlike(r"^[+-]?\d+$")
+    return value.isNotNull()
+
+
 def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Header CSV with declared columns by name; lines that do not fit are marked.
 
@@ -69,8 +80,8 @@ def read_csv_checked(spark: SparkSession, path: str, schema: StructType) -> Data
     texts = {field.name: F.nullif(F.col(f"`{field.name}`"), F.lit("")) for field in schema}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
     unfit = F.col("_misfit").isNotNull()
-    for name in schema.names:
-        unfit = unfit | (texts[name].isNotNull() & values[name].isNull())
+    for field in schema:
+        unfit = unfit | (texts[field.name].isNotNull() & ~_fits(texts[field.name], values[field.name], field.dataType))
     return lines.select(*[value.alias(name) for name, value in values.items()],
                         F.when(unfit, F.to_json(F.struct("*"))).alias(UNREADABLE))
 

@@ -6,8 +6,8 @@ when asked) and only then is the small pointer file ``_CURRENT`` replaced by
 an atomic rename.  Readers resolve the pointer, so they see either the old or
 the new version, never a half-written one; re-running a job publishes an
 equal version instead of appending twice.  Tables that belong together are
-published by one pointer file in the root folder.  Old versions are left in place
-for the storage's own retention rules.
+published by one small file ``<root>/_VERSIONS/<number>`` that names the version
+of each; the highest number is the current state, and earlier ones stay readable.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from __future__ import annotations
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_CURRENT"
+VERSIONS = "_VERSIONS"
 
 # CSV copies keep timestamps to the microsecond (Spark's default CSV format
 # stops at milliseconds), with an explicit UTC offset, and keep blanks around
@@ -38,9 +40,9 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def _read_pointer(spark: SparkSession, folder: str) -> str | None:
+def _read_pointer(spark: SparkSession, folder: str, name: str = POINTER) -> str | None:
     jvm, fs, _ = _jvm_fs(spark, folder)
-    pointer = jvm.org.apache.hadoop.fs.Path(_join(folder, POINTER))
+    pointer = jvm.org.apache.hadoop.fs.Path(_join(folder, name))
     if not fs.exists(pointer):
         return None
     stream = fs.open(pointer)
@@ -50,14 +52,32 @@ def _read_pointer(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
-def published_together(spark: SparkSession, root: str) -> dict[str, str]:
-    """Version of every table that was published as part of one set."""
-    return dict(line.split("=", 1) for line in (_read_pointer(spark, root) or "").splitlines())
+def set_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all sets of tables published under ``root``, ascending."""
+    jvm, fs, _ = _jvm_fs(spark, root)
+    folder = jvm.org.apache.hadoop.fs.Path(_join(root, VERSIONS))
+    names = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(name) for name in names if name.isdigit())
 
 
-def publish_together(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
-    """Make the given version of every table visible in one step."""
-    _write_pointer(spark, root, "\n".join(f"{name}={version}" for name, version in sorted(versions.items())))
+def published_together(spark: SparkSession, root: str, number: int | None = None) -> dict[str, str]:
+    """Version of every table in the newest set, or in set ``number``; empty if there is none."""
+    if number is None:
+        number = max(set_numbers(spark, root), default=0)
+    text = _read_pointer(spark, _join(root, VERSIONS), str(number))
+    return dict(line.split("=", 1) for line in (text or "").splitlines())
+
+
+def publish_together(spark: SparkSession, root: str, versions: dict[str, str]) -> int:
+    """Make the given version of every table visible in one step; returns the set's number.
+
+    A set that another load publishes meanwhile keeps its number; this one gets the next.
+    """
+    text = "\n".join(f"{name}={version}" for name, version in sorted(versions.items()))
+    number = max(set_numbers(spark, root), default=0) + 1
+    while not _write_pointer(spark, _join(root, VERSIONS), text, str(number), replace=False):
+        number += 1
+    return number
 
 
 def current_version(spark: SparkSession, root: str, name: str,
@@ -71,19 +91,28 @@ def current_version(spark: SparkSession, root: str, name: str,
     return _join(root, name, version) if version else None
 
 
-def _write_pointer(spark: SparkSession, folder: str, text: str) -> None:
+def _write_pointer(spark: SparkSession, folder: str, text: str, name: str = POINTER, replace: bool = True) -> bool:
+    """Write a small file in one step; False if it exists and must not be replaced."""
     jvm, fs, hconf = _jvm_fs(spark, folder)
-    tmp = jvm.org.apache.hadoop.fs.Path(_join(folder, f".{POINTER}.{uuid.uuid4().hex}"))
+    tmp = jvm.org.apache.hadoop.fs.Path(_join(folder, f".{name}.{uuid.uuid4().hex}"))
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    final = jvm.org.apache.hadoop.fs.Path(_join(folder, POINTER))
+    final = jvm.org.apache.hadoop.fs.Path(_join(folder, name))
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), hconf)
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(tmp, final, options)
+    how = jvm.org.apache.hadoop.fs.Options.Rename
+    options[0] = how.OVERWRITE if replace else how.NONE
+    try:
+        fc.rename(tmp, final, options)
+    except Py4JJavaError:
+        if replace or not fs.exists(final):
+            raise
+        fs.delete(tmp, False)
+        return False
+    return True
 
 
 def write_table(df: DataFrame, root: str, name: str, csv: bool = False,

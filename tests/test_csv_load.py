@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql.types import DecimalType, IntegerType, StringType, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from martlet.sources.raw import UNREADABLE, read_csv_checked
 
@@ -27,6 +27,14 @@ def test_lines_that_do_not_fit_are_set_aside(spark, tmp_folder):
     assert len(rows) == 6
 
 
+def test_values_are_not_rounded_or_cut_to_fit(spark, tmp_folder):
+    schema = StructType([*SCHEMA, StructField("day", DateType())])
+    path = written(tmp_folder, "id,price,city,day\n1,2.555,,2018-01-02\n2,2.550,,2018-01-02\n3,1,,2018-01-02 10:00:00\n"
+                               "4.5,1,,2018-01-02\n5,1e1,,2018-1-2\n")
+    rows = read_csv_checked(spark, path, schema).collect()
+    assert [r[UNREADABLE] is None for r in rows] == [False, True, False, False, True]
+
+
 def test_missing_column_is_an_error(spark, tmp_folder):
     with pytest.raises(ValueError, match="price"):
         read_csv_checked(spark, written(tmp_folder, "id,city\n1,a\n"), SCHEMA)

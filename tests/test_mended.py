@@ -24,6 +24,9 @@ def test_letters_and_digits(spark):
     row = spark.createDataFrame([("ộẞ", "é", "12345\n")], "a string, b string, c string").select(
         ascii_fold(F.col("a")), ascii_fold(F.col("b")), is_ascii_digits(F.col("c"))).first()
     assert tuple(row) == ("oSS", "e", False)
+    # Marks belong to the letters of other scripts; Latin accents may stand on their own.
+    names = spark.createDataFrame([("हिन्दी",), ("ที่",), ("e\u0302\u0301xe\u0301",)], "a string")
+    assert [x[0] for x in names.select(ascii_fold(F.col("a"))).collect()] == ["हिन्दी", "ที่", "exe"]
 
 
 def test_equal_months_are_neither_up_nor_down(spark):
