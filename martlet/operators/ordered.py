@@ -15,8 +15,9 @@ rows.  The operators here compute the same values in parallel:
 4. broadcast the offsets (their size is the partition count, a setting, not
    the data) and add them to each row's position inside its partition.
 
-Ties (for ranks) share the first position of their run, found with a
-partial aggregation per order value and joined back.
+Ranks and running totals order only the distinct values, each with its count or
+sum.  Running figures within a group are found in two steps, over its days and then
+within a day, and need no such layout.
 """
 
 from __future__ import annotations
@@ -106,6 +107,26 @@ def ntile(df: DataFrame, order: Sequence[Column | str], buckets: int, out_col: s
             .drop("_nt_pos", "_nt_n"))
 
 
+def _preceding_sums(df: DataFrame, order: Sequence[Column], measure: str, out_col: str,
+                    partitions: int | None) -> DataFrame:
+    """Add the sum of ``measure`` over all rows before each row; ``order`` must be unique."""
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(_partition_count(df, partitions), *order)
+              .checkpoint(eager=True).withColumn(_PID, F.spark_partition_id()))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_PID).agg(F.sum(measure).alias(_OFF)).select(_PID, F.sum(_OFF).over(before).alias(_OFF))
+    local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn(out_col, F.sum(measure).over(local)).join(F.broadcast(offsets), _PID)
+    return placed.withColumn(out_col, F.coalesce(out_col, F.lit(0)) + F.coalesce(_OFF, F.lit(0))).drop(_PID, _OFF)
+
+
+def _joined_back(df: DataFrame, values: DataFrame, keys: Sequence[str], out_col: str) -> DataFrame:
+    """``df`` with ``out_col`` of the row in ``values`` that has the same keys (nulls are equal)."""
+    found = values.select(*[F.col(k).alias(f"_back_{k}") for k in keys], out_col)
+    same = [df[k].eqNullSafe(found[f"_back_{k}"]) for k in keys]
+    return _fresh(df.join(found, same).drop(*[f"_back_{k}" for k in keys]))
+
+
 def rank(df: DataFrame, value: str, out_col: str, descending: bool = True,
          group: str | None = None, dense: bool = False,
          partitions: int | None = None) -> DataFrame:
@@ -114,36 +135,24 @@ def rank(df: DataFrame, value: str, out_col: str, descending: bool = True,
     Equal values share a rank; with ``dense=False`` the next rank skips.
     Null values and a null group behave as in SQL windows: null groups form
     one group, null values sort last when descending and first otherwise.
+
+    Only the distinct values are put in order, each with its number of rows, so a
+    value shared by half of all rows is one row there.  The rows get their rank by a
+    join, in which such a value's rows are read by several tasks.
     """
     v = F.col(value)
-    v_order = v.desc_nulls_last() if descending else v.asc_nulls_first()
-    order = ([F.col(group).asc_nulls_first()] if group else []) + [v_order]
+    order = ([F.col(group).asc_nulls_first()] if group else []) + [
+        v.desc_nulls_last() if descending else v.asc_nulls_first()]
     keys = ([group] if group else []) + [value]
-    if dense:
-        distinct = df.select(*keys).distinct()
-        ranked = positions(distinct, order, "_rk_pos", partitions)
-    else:
-        ranked = positions(df, order, "_rk_pos", partitions)
-        # Ties share the first position of their run.  A partial aggregate
-        # (one row per tie value and task) plus a join keeps a value shared
-        # by very many rows out of a single window partition.
-        first = ranked.groupBy(*keys).agg(F.min("_rk_pos").alias("_rk_first"))
-        cond = [ranked[k].eqNullSafe(first[k]) for k in keys]
-        ranked = ranked.join(first, cond).drop(*[first[k] for k in keys]) \
-            .withColumn("_rk_pos", F.col("_rk_first")).drop("_rk_first")
+    counts = df.groupBy(*keys).agg((F.lit(1) if dense else F.count(F.lit(1))).cast("long").alias("_rk_n"))
+    placed = _preceding_sums(counts, order, "_rk_n", "_rk_before", partitions)
     if group:
-        # One row per group; AQE broadcasts it when the measured size allows.
-        starts = ranked.groupBy(group).agg(F.min("_rk_pos").alias("_rk_start"))
-        ranked = ranked.join(starts, ranked[group].eqNullSafe(starts[group])).drop(starts[group])
+        starts = placed.groupBy(group).agg(F.min("_rk_before").alias("_rk_start"))
+        placed = _joined_back(placed, starts, [group], "_rk_start")
     else:
-        ranked = ranked.withColumn("_rk_start", F.lit(0))
-    ranked = ranked.withColumn(out_col, (F.col("_rk_pos") - F.col("_rk_start") + 1).cast("int")) \
-        .drop("_rk_pos", "_rk_start")
-    if not dense:
-        return ranked
-    back = ranked.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], out_col)
-    cond = [df[k].eqNullSafe(back[f"_rk_{k}"]) for k in keys]
-    return df.join(back, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
+        placed = placed.withColumn("_rk_start", F.lit(0))
+    ranks = placed.withColumn(out_col, (F.col("_rk_before") - F.col("_rk_start") + 1).cast("int"))
+    return _joined_back(df, ranks, keys, out_col)
 
 
 def running_total_through_ties(df: DataFrame, value: str, measure: str, out_col: str,
@@ -152,78 +161,55 @@ def running_total_through_ties(df: DataFrame, value: str, measure: str, out_col:
     """Sum of ``measure`` over all rows whose ``value`` sorts at or before this row's.
 
     This is a RANGE-frame running sum: rows with equal ``value`` share one
-    total.  Only the per-partition prefix sums need a window over a
-    partition id; the partition totals are combined as broadcast offsets.
+    total.  Like :func:`rank`, it orders one row per distinct value.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     v = F.col(value)
     order = v.desc_nulls_last() if descending else v.asc_nulls_first()
-    ranged = (df.repartitionByRange(_partition_count(df, partitions), order)
-              .checkpoint(eager=True)
-              .withColumn(_PID, F.spark_partition_id()))
-    totals = ranged.groupBy(_PID).agg(F.sum(measure).alias("_rt_sum"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, F.sum("_rt_sum").over(before).alias(_OFF))
-    # RANGE frame inside the partition: ties (always in one partition) share.
-    local = Window.partitionBy(_PID).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-    out = (ranged.withColumn("_rt_local", F.sum(measure).over(local))
-           .join(F.broadcast(offsets), _PID))
-    total = F.col("_rt_local") + F.coalesce(F.col(_OFF), F.lit(0))
-    return _fresh(out.withColumn(out_col, total).drop(_PID, "_rt_local", _OFF))
+    sums = df.groupBy(value).agg(F.sum(measure).alias("_rt_sum"))
+    placed = _preceding_sums(sums, [order], "_rt_sum", "_rt_before", partitions)
+    total = F.col("_rt_before") + F.coalesce("_rt_sum", F.lit(0))
+    return _joined_back(df, placed.withColumn(out_col, total), [value], out_col)
 
 
 def scan_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
                        running_sum: str | None = None, sum_out: str = "running_sum",
                        lag: str | None = None, lag_out: str = "previous",
-                       partitions: int | None = None) -> DataFrame:
+                       steps: Sequence[Column] | None = None) -> DataFrame:
     """Per-group running sum (ROWS frame) and/or previous value, skew-safe.
 
     Equivalent to ``sum(running_sum) OVER (PARTITION BY group ORDER BY order
     ROWS UNBOUNDED PRECEDING)`` and ``lag(lag) OVER (PARTITION BY group ORDER
-    BY order)``, but a group never has to fit in one task: rows are range
-    partitioned on (group, order), so a hot group is spread over several
-    partitions.  Each (partition, group) chunk is scanned locally; the chunk
-    totals and chunk-last values, one row per chunk, are then carried over to
-    the later chunks of the same group.  ``order`` columns sort ascending and
-    should make the order unique when the result must be reproducible.
+    BY order)``, but a group need not fit in one task.  It is cut into ``steps``, by
+    default the values of the first order column, such as days.  Rows are scanned
+    within their step; each step takes over the sum and the last value of the steps
+    before it, which are found on one row per step.  ``steps`` must never fall as
+    ``order`` rises.  The order is ascending and should be unique when the result
+    must be reproducible.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    gkey = "_scan_g"
-    keyed = df.withColumn(gkey, F.struct(*[F.col(g) for g in group]))
-    sort = [F.col(gkey).asc_nulls_first()] + [F.col(o).asc_nulls_first() for o in order]
-    ranged = (keyed.repartitionByRange(_partition_count(df, partitions), *sort)
-              .checkpoint(eager=True)
-              .withColumn(_PID, F.spark_partition_id()))
-    local = Window.partitionBy(_PID, gkey).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    out = ranged.withColumn("_scan_first", F.row_number().over(local) == 1)
-    chunk_aggs = []
-    if running_sum:
-        out = out.withColumn("_scan_sum", F.sum(running_sum).over(
-            local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        chunk_aggs.append(F.sum(running_sum).alias("_chunk_sum"))
-    if lag:
-        out = out.withColumn("_scan_lag", F.lag(lag).over(local))
-        chunk_aggs.append(F.max_by(lag, F.struct(*order)).alias("_chunk_last"))
-    chunks = ranged.groupBy(_PID, gkey).agg(*chunk_aggs)
-    # A group spans at most a few partitions, so these windows are tiny.
-    earlier = Window.partitionBy(gkey).orderBy(_PID)
-    carry_cols = [F.col(_PID), F.col(gkey)]
+    step, key = "_scan_step", "_scan_key"
+    cuts = list(steps) if steps else [F.col(order[0])]
+    keyed = df.withColumn(key, F.struct(
+        F.struct(*[F.col(g) for g in group]).alias("group"), F.struct(*cuts).alias(step)))
+    within = Window.partitionBy(key).orderBy(*[F.col(o).asc_nulls_first() for o in order])
+    before = Window.partitionBy(f"{key}.group").orderBy(F.col(f"{key}.{step}").asc_nulls_first())
+    rows, sums, carried = keyed, [], [F.col(key)]
     if running_sum:
-        carry_cols.append(F.sum("_chunk_sum").over(
-            earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_sum"))
+        rows = rows.withColumn("_scan_sum", F.sum(running_sum).over(
+            within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        sums.append(F.sum(running_sum).alias("_step_sum"))
+        carried.append(F.sum("_step_sum").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_sum"))
     if lag:
-        carry_cols.append(F.lag("_chunk_last").over(earlier).alias("_carry_last"))
-    carry = chunks.select(*carry_cols)
-    out = out.join(carry, [_PID, gkey], "left")
+        rows = (rows.withColumn("_scan_first", F.row_number().over(within) == 1)
+                .withColumn("_scan_lag", F.lag(lag).over(within)))
+        sums.append(F.max_by(lag, F.struct(*order)).alias("_step_last"))
+        carried.append(F.lag("_step_last").over(before).alias("_carry_last"))
+    out = rows.join(keyed.groupBy(key).agg(*sums).select(*carried), key)
     if running_sum:
-        out = out.withColumn(sum_out, F.col("_scan_sum") + F.coalesce(F.col("_carry_sum"), F.lit(0)))
+        # The first rows of a group with a null amount have no sum yet.
+        out = out.withColumn(sum_out, F.coalesce(F.col("_scan_sum") + F.col("_carry_sum"), "_scan_sum", "_carry_sum"))
     if lag:
-        out = out.withColumn(lag_out, F.when(F.col("_scan_first"), F.col("_carry_last"))
-                             .otherwise(F.col("_scan_lag")))
-    return _fresh(out.drop(_PID, gkey, "_scan_first", "_scan_sum", "_scan_lag",
-                           "_carry_sum", "_carry_last"))
+        out = out.withColumn(lag_out, F.when(F.col("_scan_first"), F.col("_carry_last")).otherwise(F.col("_scan_lag")))
+    return _fresh(out.drop(key, "_scan_sum", "_scan_first", "_scan_lag", "_carry_sum", "_carry_last"))
 
 
 def row_number_within(df: DataFrame, group: str, order: Sequence[Column | str], out_col: str,

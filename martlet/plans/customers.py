@@ -1,7 +1,7 @@
 """Customer behaviour: running spend, purchase gaps, recency, tiers and RFM.
 
-Per-customer ordered figures use the grouped ordered scan (a customer that
-places a large share of all orders is split over several tasks); global
+Per-customer ordered figures are found over the customer's days and then within
+a day (a customer that places a large share of all orders is split by day); global
 tiers use range-partitioned positions instead of a single-partition NTILE;
 recency ranks are dense ranks over distinct purchase days, a table bounded
 by the calendar.

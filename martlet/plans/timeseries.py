@@ -62,7 +62,9 @@ def month_to_date(star) -> DataFrame:
     lines = dated(star).select("order_id", "order_item_id", "full_date", "year", "month",
                                "net_amount")
     scanned = scan_within_groups(lines, ["year", "month"], ["full_date", "order_id", "order_item_id"],
-                                 lag="net_amount", lag_out="_prev")
+                                 lag="net_amount", lag_out="_prev",
+                                 # A day of the whole mart is large: cut it by the start of the order id.
+                                 steps=[F.col("full_date"), F.substring("order_id", 1, 2)])
     return scanned.select(
         "full_date", "year", "month", "order_id", "order_item_id", "net_amount",
         (F.col("net_amount") + F.coalesce(F.col("_prev"), F.lit(0))).cast("decimal(38,2)")

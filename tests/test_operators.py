@@ -67,14 +67,25 @@ def test_scan_within_groups(skewed):
     expected = skewed.select("id", F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
                              F.lag("x").over(w).alias("p"))
     got = scan_within_groups(skewed, ["g"], ["v", "id"], running_sum="x", sum_out="s",
-                             lag="x", lag_out="p", partitions=9)
+                             lag="x", lag_out="p")
     assert _pairs(got, "id", "s", "p") == _pairs(expected, "id", "s", "p")
+    finer = scan_within_groups(skewed, ["g"], ["v", "id"], running_sum="x", sum_out="s", lag="x", lag_out="p",
+                               steps=[F.col("v"), F.floor(F.col("id") / 100)])
+    assert _pairs(finer, "id", "s", "p") == _pairs(expected, "id", "s", "p")
 
 
-def test_scan_spreads_a_hot_group(skewed):
-    ranged = skewed.repartitionByRange(9, F.struct("g").asc_nulls_first(), "v", "id")
-    per_part = ranged.where(F.col("g") == "hot").groupBy(F.spark_partition_id()).count()
-    assert per_part.count() > 1
+def test_scan_deals_a_hot_group_out_by_step(skewed):
+    got = scan_within_groups(skewed, ["g"], ["v", "id"], running_sum="x", sum_out="s")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "hashpartitioning(_scan_key" in plan
+
+
+def test_rank_orders_each_value_once(spark):
+    # Half of the made-up rows share one value.
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("v"))
+    got = rank(rows, "v", "r", descending=False, partitions=4)
+    assert got.where("v = 0").agg(F.min("r"), F.max("r")).first() == (1, 1)
+    assert got.where("v = 3999").first()["r"] == 4000
 
 
 def test_row_number_within(skewed):
