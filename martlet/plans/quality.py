@@ -24,14 +24,16 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _rows(copies: str) -> F.Column:
+    return F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("row_count")
+
+
 def duplicate_rows(raw: dict[str, DataFrame]) -> DataFrame:
     """Rows and fully repeated rows (beyond the first copy) of each raw table."""
     frames = []
     for name in RAW_SCHEMAS:
-        df = raw[name]
-        total = df.agg(F.count(F.lit(1)).alias("row_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        frames.append(total.crossJoin(distinct).select(
+        copies = raw[name].groupBy(*RAW_SCHEMAS[name].names).agg(F.count(F.lit(1)).alias("_copies"))
+        frames.append(copies.agg(_rows("_copies"), F.count(F.lit(1)).alias("_distinct")).select(
             F.lit(name).alias("table_name"), "row_count",
             (F.col("row_count") - F.col("_distinct")).alias("duplicate_rows")))
     return _union(frames)
@@ -81,12 +83,12 @@ def key_uniqueness(raw: dict[str, DataFrame]) -> DataFrame:
     """Whether each raw table's natural key identifies its rows."""
     frames = []
     for name, keys in RAW_KEYS.items():
-        df = raw[name]
-        total = df.agg(F.count(F.lit(1)).alias("row_count"))
-        # distinct() treats nulls as equal values, as the probe requires.
-        dkeys = df.select(*keys).distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-        drows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        frames.append(total.crossJoin(dkeys).crossJoin(drows).select(
+        # Grouping treats nulls as equal values, as the probe requires.
+        copies = raw[name].groupBy(*RAW_SCHEMAS[name].names).agg(F.count(F.lit(1)).alias("_copies"))
+        per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"))
+        counts = per_key.agg(_rows("_copies"), F.count(F.lit(1)).alias("distinct_keys"),
+                             F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("distinct_rows"))
+        frames.append(counts.select(
             F.lit(name).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
             "row_count", "distinct_keys", "distinct_rows",
             (F.col("row_count") == F.col("distinct_keys")).alias("is_unique")))
@@ -105,8 +107,8 @@ FACT_KEYS = ("customer_key", "product_key", "date_key", "shipping_key", "payment
 def fk_violations(star) -> DataFrame:
     """Fact lines whose key is null or names no dimension row, per foreign key.
 
-    Existence is checked against the dimensions themselves with an anti
-    join; the calendar (fixed size) is broadcast, the other dimensions are
+    The lines are counted per key first, so the anti join with a dimension moves
+    one row per key; the calendar (fixed size) is broadcast, the other dimensions are
     joined as the planner decides from their measured sizes.
     """
     dims = {"customer_key": (star.dim_customers, False), "product_key": (star.dim_products, False),
@@ -117,8 +119,9 @@ def fk_violations(star) -> DataFrame:
         dim, small = dims[key]
         keys = dim.select(key).distinct()
         keys = F.broadcast(keys) if small else keys
-        missing = star.fact.select(key).join(keys, key, "left_anti")
-        frames.append(missing.agg(F.count(F.lit(1)).alias("violations"))
+        lines = star.fact.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+        missing = lines.join(keys, key, "left_anti")
+        frames.append(missing.agg(F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("violations"))
                       .select(F.lit(key).alias("fk_name"), "violations"))
     return _union(frames)
 
