@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from martlet.llm.storage import stored
+from martlet.llm.storage import Scratch, stored
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of all linked nodes.
 
     ``links`` has long columns ``a`` and ``b``.  Two steps repeat until nothing
     changes: every node hands its smallest neighbour first to its larger, then
     to its smaller neighbours.  Each step is an aggregation and a join, so
-    nothing is gathered in one place; long chains halve with every round.
+    nothing is gathered in one place; long chains halve with every round.  With a
+    ``scratch`` the tables of all rounds go with it.
     """
+    keep = scratch.stored if scratch else stored
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = stored(edges, "links")
+    edges = keep(edges, "links")
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -25,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.where("a != b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
-        edges = stored(smaller.union(least).distinct(), "links")
+        edges = keep(smaller.union(least).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

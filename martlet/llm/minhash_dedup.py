@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martlet.llm.components import components
-from martlet.llm.storage import stored, table
+from martlet.llm.membership import likely_members
+from martlet.llm.storage import Scratch, stored, table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -118,7 +119,7 @@ def dart_signature(keys: np.ndarray, weights: np.ndarray | None = None,
 
 
 def _signed(docs: DataFrame, similarity_words: int) -> DataFrame:
-    """doc_id, key of the whole text, band keys and shingles of every document."""
+    """doc_id, key of the whole text, band keys and number of shingles of every document."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         position = np.arange(BANDS * BAND_ROWS, dtype=np.uint64) * _STEP
         for batch in batches:
@@ -130,11 +131,33 @@ def _signed(docs: DataFrame, similarity_words: int) -> DataFrame:
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"],
                     "text_key": [int(_mixed(keys).sum().view(np.int64)) for keys in sets],
-                    "bands": bands, "size": [len(keys) for keys in sets],
+                    "bands": bands, "size": [len(keys) for keys in sets]})
+
+    return _numbered(docs).mapInPandas(sign, "doc_id long, text_key long, bands array<long>, size int")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+
+
+def _shingle_sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """doc_id, size and shingles of the ``wanted`` documents (doc_id, text_key)."""
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = batch.iloc[at:at + 1000]
+                sets = [shingles(text, words) for text in rows["text"]]
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"], "text_key": [int(_mixed(keys).sum().view(np.int64)) for keys in sets],
+                    "size": [len(keys) for keys in sets],
                     "shingles": [(keys >> np.uint64(32)).astype("<u4").tobytes() for keys in sets]})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInPandas(
-        sign, "doc_id long, text_key long, bands array<long>, size int, shingles binary")
+    # Texts are read again, but only those that may be wanted are worked on and moved.
+    likely = likely_members(wanted.select("doc_id"))
+    sets = _numbered(docs).where(likely(F.col("doc_id"))).mapInPandas(
+        gather, "doc_id long, text_key long, size int, shingles binary")
+    return (sets.join(wanted, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
+            .select("doc_id", "size", "shingles"))
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -205,45 +228,48 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY,
     copied from.  Only candidates still apart from it are then compared with the
     rest of their band, in blocks where the band is large.
     """
-    signed = stored(_signed(docs, words), "signatures")
-    first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
-    distinct = (signed.where("size > 0").select("doc_id", "text_key", "bands")
-                .join(first.select(F.col("first_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"]))
-
-    in_band = distinct.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", F.xxhash64("band", "value").alias("bucket"))
-    crowded = in_band.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(in_band.join(crowded, "bucket"), "bands")
-    companions = members.groupBy("doc_id").agg(F.sum("members").alias("companions"))
-    centres = (members.join(companions, "doc_id").groupBy("bucket")
-               .agg(F.max_by("doc_id", F.struct("companions", -F.col("doc_id"))).alias("centre")))
-    led = stored(members.join(centres, "bucket").select("bucket", "doc_id", "centre"), "centres")
-    # Shingles are as large as the texts: only candidates' move on from here.
-    sets = stored(signed.select("doc_id", "size", "shingles").join(
-        led.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-
-    pairs = led.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(_alike(pairs, sets, similarity), "alike")
-
-    found = components(links)
-    own = F.coalesce("component", "doc_id")
-    placed = led.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", "centre", own.alias("component"))
-    middle = found.select(F.col("node").alias("centre"), F.col("component").alias("middle"))
-    placed = placed.join(middle, "centre", "left").select(
-        "bucket", "doc_id", "centre", "component", F.coalesce("middle", "centre").alias("middle"))
-    placed = stored(placed.withColumn("apart", F.col("component") != F.col("middle")), "placed")
-    open_bands = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.max("apart").alias("some")).where("some")
-    left = stored(placed.join(open_bands, "bucket").select("bucket", "doc_id", "component", "apart", "members"), "apart")
-    few, many = left.where(F.col("members") <= _FEW), left.where(F.col("members") > _FEW)
-    rest = (few.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("one"), "apart")
-            .join(few.select("bucket", F.col("doc_id").alias("b"), "component", F.col("apart").alias("too")), "bucket")
-            .where("a < b and one != component and (apart or too)").select("a", "b").distinct())
-    links = links.union(_alike(rest, sets, similarity)).union(_alike_in_blocks(many, sets, similarity))
-
-    groups = components(links).select(F.col("node").alias("first_id"), F.col("component").alias("group_id"))
-    return (signed.select("doc_id", "text_key").join(first, "text_key").join(groups, "first_id", "left")
-            .select("doc_id", F.coalesce("group_id", "first_id").alias("group_id")))
+    with Scratch(docs.sparkSession) as scratch:
+        signed = scratch.stored(_signed(docs, words), "signatures")
+        first = signed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+        distinct = (signed.where("size > 0").select("doc_id", "text_key", "bands")
+                    .join(first.select(F.col("first_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"])
+                    .dropDuplicates(["doc_id", "text_key"]))
+
+        in_band = distinct.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
+            "doc_id", F.xxhash64("band", "value").alias("bucket"))
+        crowded = in_band.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        members = scratch.stored(in_band.join(crowded, "bucket"), "bands")
+        companions = members.groupBy("doc_id").agg(F.sum("members").alias("companions"))
+        centres = (members.join(companions, "doc_id").groupBy("bucket")
+                   .agg(F.max_by("doc_id", F.struct("companions", -F.col("doc_id"))).alias("centre")))
+        led = scratch.stored(members.join(centres, "bucket").select("bucket", "doc_id", "centre"), "centres")
+        # Shingles are as large as the texts: only candidates' are gathered.
+        wanted = first.withColumnRenamed("first_id", "doc_id").join(members.select("doc_id").distinct(), "doc_id")
+        sets = scratch.stored(_shingle_sets(docs, words, wanted), "candidates")
+
+        pairs = led.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+        links = scratch.stored(_alike(pairs, sets, similarity), "alike")
+
+        found = components(links, scratch)
+        own = F.coalesce("component", "doc_id")
+        placed = led.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "bucket", "doc_id", "centre", own.alias("component"))
+        middle = found.select(F.col("node").alias("centre"), F.col("component").alias("middle"))
+        placed = placed.join(middle, "centre", "left").select(
+            "bucket", "doc_id", "centre", "component", F.coalesce("middle", "centre").alias("middle"))
+        placed = scratch.stored(placed.withColumn("apart", F.col("component") != F.col("middle")), "placed")
+        open_bands = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.max("apart").alias("some")).where("some")
+        left = scratch.stored(placed.join(open_bands, "bucket").select(
+            "bucket", "doc_id", "component", "apart", "members"), "apart")
+        few, many = left.where(F.col("members") <= _FEW), left.where(F.col("members") > _FEW)
+        rest = (few.select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("one"), "apart")
+                .join(few.select("bucket", F.col("doc_id").alias("b"), "component", F.col("apart").alias("too")), "bucket")
+                .where("a < b and one != component and (apart or too)").select("a", "b").distinct())
+        links = links.union(_alike(rest, sets, similarity)).union(_alike_in_blocks(many, sets, similarity))
+
+        groups = components(links, scratch).select(F.col("node").alias("first_id"), F.col("component").alias("group_id"))
+        return stored(signed.select("doc_id", "text_key").join(first, "text_key").join(groups, "first_id", "left")
+                      .select("doc_id", F.coalesce("group_id", "first_id").alias("group_id")), "groups")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -251,17 +277,26 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Columns stay as they are.  Every row counts by itself, also where rows share
     a doc_id or have none; one without a doc_id is kept only if its whole group
-    has none.
+    has none.  Of rows with the same doc_id and text, any one stays.
     """
-    # Stored, as row numbers may differ when they are worked out again.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")),
-                  "rows")
-    groups = near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"))
-    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id"), F.col("number").alias("number"))
-    kept = (rows.select("number", order.alias("order"))
-            .join(groups.withColumnRenamed("doc_id", "number"), "number")
-            .groupBy("group_id").agg(F.min("order")["number"].alias("number")))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    # Rows are told apart by their content, so they need not be stored with a number.
+    number = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(number.alias("doc_id"), "text"))
+    rows = docs.select(number.alias("number"), "doc_id").groupBy("number").agg(
+        F.first("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    placed = rows.join(groups.select(F.col("doc_id").alias("number"), "group_id").distinct(), "number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("number").alias("number"))
+    chosen = placed.groupBy("group_id").agg(F.min(order)["number"].alias("chosen"))
+    changed = stored(placed.join(chosen, "group_id").where("number != chosen OR copies > 1")
+                     .select("number", (F.col("number") == F.col("chosen")).alias("once")), "dropped")
+    # Most rows stay and are not moved; only those that may go or repeat are joined.
+    likely = likely_members(changed.select("number"))
+    marked = docs.select(number.alias("number"), F.struct(*docs.columns).alias("row"))
+    marked = marked.withColumn("likely", likely(F.col("number")))
+    doubtful = marked.where("likely").join(changed, "number", "left")
+    repeated = doubtful.where("once").groupBy("number").agg(F.first("row").alias("row"))
+    return (marked.where("NOT likely").select("row.*").unionByName(doubtful.where("once IS NULL").select("row.*"))
+            .unionByName(repeated.select("row.*")))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
