@@ -21,6 +21,7 @@ from martlet.llm.storage import table
 
 KINDS = ("assign", "access", "hex", "random")
 SAMPLE_ROWS = 2000  # documents whose words teach the model of ordinary strings
+COMMON_WORDS = 20_000  # that the model of ordinary strings learns from
 MASK = "[secret removed]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -73,18 +74,22 @@ def random_samples(count: int = 3000) -> list[str]:
     return ["".join(draw.choices(alphabets[i % 3], k=32)) for i in range(count)]
 
 
-def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> RandomnessModel:
+def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, common: int = COMMON_WORDS,
+          longest: int = 40) -> RandomnessModel:
     """Teach the model: random draws against the words of a sample of documents.
 
     The sample is the ``sample_rows`` documents with the smallest hashes of
-    doc_id.  Their words, and pairs joined as in identifiers, are the ordinary
-    strings; anything with a digit in it is left out, as it may be a secret.
+    doc_id.  Their ``common`` most frequent words of up to ``longest`` letters, and
+    pairs joined as in identifiers, are the ordinary strings; anything with a digit in
+    it is left out, as it may be a secret.
     """
-    rows = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    picked = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    # At most sample_rows ids are sent to where the texts are; no text moves as a whole.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     plain = F.regexp_replace(F.regexp_replace("text", r"\S*[0-9]\S*", " "), "[^A-Za-z]+", " ")
     words = [row.word for row in rows.select(F.explode(F.split(plain, " ")).alias("word"))
-             .where("length(word) between 2 and 40").groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(20_000).collect()]
+             .where(F.length("word").between(2, longest)).groupBy("word").count()
+             .orderBy(F.desc("count"), "word").limit(common).collect()]
     joined = [f"{a}{mark}{b}" for a, b, mark in zip(words, words[1:], "_-/=" * len(words))]
     return RandomnessModel(random_samples(), words + joined + ["0123456789", "2024-01-01", "====", "----"])
 
