@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martlet.llm.components import components
-from martlet.llm.membership import likely_members
+from martlet.llm.membership import LikelyMembers
 from martlet.llm.storage import Scratch, stored, table
 
 SHINGLE_WORDS = 5
@@ -142,8 +142,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
     """doc_id, size and shingles of the ``wanted`` documents (doc_id, text_key)."""
+    members = LikelyMembers(wanted.select("doc_id"))
+
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[members.marked(batch["place"].to_numpy())]
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at:at + 1000]
                 sets = [shingles(text, words) for text in rows["text"]]
@@ -153,8 +156,7 @@ def _shingle_sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
                     "shingles": [(keys >> np.uint64(32)).astype("<u4").tobytes() for keys in sets]})
 
     # Texts are read again, but only those that may be wanted are worked on and moved.
-    likely = likely_members(wanted.select("doc_id"))
-    sets = _numbered(docs).where(likely(F.col("doc_id"))).mapInPandas(
+    sets = _numbered(docs).withColumn("place", members.place(F.col("doc_id"))).mapInPandas(
         gather, "doc_id long, text_key long, size int, shingles binary")
     return (sets.join(wanted, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
             .select("doc_id", "size", "shingles"))
@@ -290,9 +292,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     changed = stored(placed.join(chosen, "group_id").where("number != chosen OR copies > 1")
                      .select("number", (F.col("number") == F.col("chosen")).alias("once")), "dropped")
     # Most rows stay and are not moved; only those that may go or repeat are joined.
-    likely = likely_members(changed.select("number"))
+    members = LikelyMembers(changed.select("number"))
     marked = docs.select(number.alias("number"), F.struct(*docs.columns).alias("row"))
-    marked = marked.withColumn("likely", likely(F.col("number")))
+    marked = marked.withColumn("likely", members.likely(F.col("number")))
     doubtful = marked.where("likely").join(changed, "number", "left")
     repeated = doubtful.where("once").groupBy("number").agg(F.first("row").alias("row"))
     return (marked.where("NOT likely").select("row.*").unionByName(doubtful.where("once IS NULL").select("row.*"))
