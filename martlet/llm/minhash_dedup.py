@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair at 0.8 shares a band with probability 0.99995
 _FEW = 16  # documents of a band that may be compared pair by pair
+_DARTS = 400_000  # thrown at once, which bounds the memory of a task
 _BLOCK = 500  # documents of a larger band that one task compares with as many others
 _MIX1, _MIX2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -97,7 +98,7 @@ def dart_signature(keys: np.ndarray, weights: np.ndarray | None = None,
     limit = coordinates * (np.log(coordinates) + 3) / total
     while True:
         darts = int(limit + 6 * np.sqrt(limit) + 6)
-        block = max(1, 2_000_000 // darts)
+        block = max(1, _DARTS // darts)
         thrown = []
         for at in range(0, len(regions), block):
             seeds = regions[at:at + block, None] + np.arange(1, darts + 1, dtype=np.uint64) * _STEP
