@@ -9,54 +9,49 @@ changes some of the hashes and leaves the others.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from martlet.llm.storage import stored
+from martlet.llm.storage import Scratch
 
 SUBSETS = 32
-MOST_SHARE = 0.02  # terms in more of the documents are too common
-LEAST_DOCUMENTS = 2
-_LEAST_BYTES = 1 << 16
+MOST_SHARE = 0.02  # terms in more of the texts are too common
 
 
 def terms(text: Column) -> Column:
-    """Hashes of the distinct words of a text, in lower case."""
+    """Hashes of the distinct words of a text, in lower case; none for a null text."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-def _places(term: Column, size: Column) -> tuple[Column, Column]:
-    """The two bits of a term in a lexicon of ``size`` bytes, which hold seven bits each."""
-    return F.pmod(term, size * 7), F.pmod(F.xxhash64(term), size * 7)
+def text_key(text: Column) -> Column:
+    """Key by which equal texts are counted once; null counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def lexicon(docs: DataFrame, most_share: float = MOST_SHARE,
-            least_documents: int = LEAST_DOCUMENTS) -> bytes:
-    """Bits of the terms within the frequency band; a term is in if both of its bits are set.
+def outside_lexicon(docs: DataFrame, scratch: Scratch, most_share: float = MOST_SHARE) -> tuple[Column, DataFrame]:
+    """The terms of ``docs`` (text) outside the frequency band: common ones and those of one text.
 
-    Document frequencies cover all of ``docs``, where copies of a text count
-    once, and are counted for every term.  The lexicon grows with its terms, two
-    bytes each, so that at any size at most one in fifty others seems to be in.
+    Document frequencies are exact and cover all of ``docs``, where copies of a
+    text count once.  Common terms come as one array that fits any query: at most
+    the mean number of terms in a text divided by ``most_share``, however many
+    texts there are.  Terms of a single text grow with the input, so they come as
+    a table with one row for each text that has any: text_key and ``rare``.  Both
+    can be read until ``scratch`` ends.
     """
-    # The null that is added to each text's terms counts the texts.
-    found = docs.select("text").distinct().select(F.explode(F.concat(
-        terms(F.col("text")), F.array(F.lit(None).cast("long")))).alias("term"))
-    counts = stored(found.groupBy("term").count(), "term-counts")
-    texts = counts.where("term is null").first()
-    most = max(texts["count"] * most_share if texts else 0, least_documents)
-    used = counts.where(F.col("term").isNotNull() & F.col("count").between(least_documents, most))
-    size = max(_LEAST_BYTES, 2 * used.count())
-    bits = used.select(F.explode(F.array(*_places(F.col("term"), F.lit(size)))).alias("bit"))
-    filled = bits.groupBy(F.expr("bit div 7").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(bit % 7 as int))")).cast("byte").alias("value")).toArrow()
-    words = np.zeros(size, np.uint8)
-    words[filled["at"].to_numpy()] = filled["value"].to_numpy()
-    return words.tobytes()
-
-
-def fingerprint(text: Column, words: bytes) -> Column:
-    """Level and two rows of subset hashes of a text.
+    texts = docs.select(text_key(F.col("text")).alias("text_key")).distinct().count()
+    found = docs.select(text_key(F.col("text")).alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
+    counts = found.distinct().groupBy("term").agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key"))
+    most = max(texts * most_share, 2)
+    outside = scratch.stored(counts.where((F.col("texts") == 1) | (F.col("texts") > most)), "outside-lexicon")
+    common = outside.where("texts > 1").agg(F.sort_array(F.collect_list("term"))).scalar()
+    return common, outside.where("texts = 1").groupBy("text_key").agg(F.collect_list("term").alias("rare"))
+
+
+def fingerprint(every: Column, outside: Column) -> Column:
+    """Level and two rows of subset hashes of a text with the terms ``every``.
+
+    ``outside`` holds terms that are not in the lexicon, others than the text's too;
+    it must be a column of its own, as subqueries can't be used inside.
 
     Subsets of level k hold one in 2**k terms of the lexicon.  The level follows
     the number of terms, and the next one is given too, so that texts of
@@ -68,8 +63,6 @@ def fingerprint(text: Column, words: bytes) -> Column:
     a sixth down.  Their share changes gradually and they are chosen by their
     hashes, so a text and its edited copy use much the same ones.
     """
-    known = F.lit(bytearray(words))
-
     def sized(kept: Column) -> Column:
         level = F.when(F.size(kept) > 0, F.floor(F.log2(F.size(kept).cast("double"))).cast("int")).otherwise(-1)
         return F.struct(kept.alias("terms"), level.alias("level"), F.pow(F.lit(2.0), level).cast("long").alias("share"))
@@ -84,20 +77,13 @@ def fingerprint(text: Column, words: bytes) -> Column:
 
     def hashes(text: Column) -> Column:
         def one(kept: Column) -> Column:
-            return F.when(F.size(kept) > 0, F.substring(F.lower(F.hex(F.xxhash64(F.sort_array(kept)))), -8, 8))
+            return F.when(F.size(kept) > 0, F.pmod(F.xxhash64(F.sort_array(kept)), F.lit(2 ** 31 - 1)).cast("int"))
         # A thin subset is part of the wide one with the same seed.
         return F.struct(text["level"].alias("level"), F.transform(text["wide"], one).alias("wide"), F.transform(
             text["wide"], lambda kept, seed: one(within(kept, seed, text["share"]))).alias("thin"))
 
-    def is_set(bit: Column) -> Column:
-        byte = F.substring(known, (F.floor(bit / 7) + 1).cast("int"), F.lit(1))
-        return F.getbit(F.ascii(byte.cast("string")), F.pmod(bit, F.lit(7)).cast("int")) == 1
-
     def looked_up(every: Column) -> Column:
-        def inside(term: Column) -> Column:
-            one, two = _places(term, F.lit(len(words)))
-            return is_set(one) & is_set(two)
-        return F.struct(every.alias("every"), F.filter(every, inside).alias("chosen"))
+        return F.struct(every.alias("every"), F.array_except(every, outside).alias("chosen"))
 
     def with_others(text: Column) -> Column:
         size, chosen = F.size(text["every"]), F.size(text["chosen"])
@@ -107,7 +93,7 @@ def fingerprint(text: Column, words: bytes) -> Column:
 
     # A one-element array between two steps keeps the first from being worked out
     # again for every element of the second.
-    found = F.array(terms(text))
+    found = F.array(every)
     for step in (looked_up, with_others, sized, subsets, hashes):
         found = F.transform(found, step)
     return F.element_at(found, 1)
@@ -116,7 +102,7 @@ def fingerprint(text: Column, words: bytes) -> Column:
 def as_text(mark: Column) -> Column:
     """A fingerprint as one string; equal texts have equal strings."""
     def joined(hashes: Column) -> Column:
-        return F.array_join(hashes, ",", "-")
+        return F.array_join(hashes.cast("array<string>"), ",", "-")
     return F.concat_ws(";", mark["level"].cast("string"), joined(mark["wide"]), joined(mark["thin"]))
 
 

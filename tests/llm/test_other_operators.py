@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 
 from martlet.llm import chat_format, fingerprints
 from martlet.llm.embedding_dedup import similar_vectors
+from martlet.llm.storage import Scratch, stored
+
+
+def marks(docs, *columns, most_share=fingerprints.MOST_SHARE):
+    """``docs`` with the texts in ``columns`` replaced by their fingerprints; the column text gives the lexicon."""
+    with Scratch(docs.sparkSession) as scratch:
+        common, rare = fingerprints.outside_lexicon(docs, scratch, most_share)
+        rows = docs.withColumn("text_key", fingerprints.text_key(F.col("text"))).join(rare, "text_key", "left")
+        rows = rows.withColumn("outside", F.concat(common, F.coalesce("rare", F.array())))
+        return stored(rows.select(*[c for c in docs.columns if c not in columns], *[fingerprints.fingerprint(
+            fingerprints.terms(F.col(c)), F.col("outside")).alias(c) for c in columns]), "marks")
 
 
 def test_links_equal_brute_force(spark):
@@ -65,9 +76,7 @@ def test_fingerprints_survive_edits(spark):
     pairs = [(i, t, t[:len(t) * 3 // 4] + texts[(i + 1) % 60][:len(t) // 4], texts[(i + 1) % 60])
              for i, t in enumerate(texts)] + [(60, None, "", ""), (61, "one", "one", "two")]
     docs = spark.createDataFrame(pairs, "doc_id long, text string, edited string, other string")
-    known = fingerprints.lexicon(docs, most_share=0.3)
-    mark = {name: fingerprints.fingerprint(F.col(name), known) for name in ("text", "edited", "other")}
-    rows = docs.select("doc_id", *[m.alias(n) for n, m in mark.items()]).select(
+    rows = marks(docs, "text", "edited", "other", most_share=0.3).select(
         "doc_id", fingerprints.likeness(F.col("text"), F.col("edited")).alias("edited"),
         fingerprints.likeness(F.col("text"), F.col("other")).alias("other"),
         (fingerprints.as_text(F.col("text")) == fingerprints.as_text(F.col("edited"))).alias("same")).collect()
@@ -89,9 +98,8 @@ def test_fingerprints_of_many_copies_survive_edits(spark, changed):
         copies.append(" ".join(copy))
     pairs = [(t, t[:len(t) * 3 // 4] + o[:len(t) // 4], o) for t, o in zip(copies, texts)]
     docs = spark.createDataFrame(pairs + [(t, t, t) for t in texts], "text string, edited string, other string")
-    known = fingerprints.lexicon(docs, most_share=0.3)
-    mark = {name: fingerprints.fingerprint(F.col(name), known) for name in ("text", "edited", "other")}
-    row = docs.where("text != edited").select(*[m.alias(n) for n, m in mark.items()]).select(
+    docs = docs.withColumn("changed", F.col("text") != F.col("edited"))
+    row = marks(docs, "text", "edited", "other", most_share=0.3).where("changed").select(
         F.avg(fingerprints.likeness(F.col("text"), F.col("edited"))).alias("edited"),
         F.avg(fingerprints.likeness(F.col("text"), F.col("other"))).alias("other")).first()
     assert row.edited > row.other + 0.25
@@ -103,6 +111,5 @@ def test_words_of_one_text_stay_out_of_a_large_lexicon(spark):
     many = spark.range(400).select(F.expr(
         "array_join(transform(sequence(1, 4000), i -> concat('w', id * 4000 + i)), ' ')").alias("text"))
     few = spark.createDataFrame([(shared,), (f"{shared} {once}",)], "text string")
-    known = fingerprints.lexicon(many.union(few))
-    marks = few.select(fingerprints.as_text(fingerprints.fingerprint(F.col("text"), known)).alias("mark"))
-    assert marks.distinct().count() == 1
+    docs = many.withColumn("few", F.lit(False)).union(few.withColumn("few", F.lit(True)))
+    assert marks(docs, "text").where("few").select(fingerprints.as_text(F.col("text"))).distinct().count() == 1
