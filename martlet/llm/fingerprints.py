@@ -47,11 +47,11 @@ def outside_lexicon(docs: DataFrame, scratch: Scratch, most_share: float = MOST_
     return common, outside.where("texts = 1").groupBy("text_key").agg(F.collect_list("term").alias("rare"))
 
 
-def fingerprint(every: Column, outside: Column) -> Column:
+def fingerprint(every: Column, chosen: Column) -> Column:
     """Level and two rows of subset hashes of a text with the terms ``every``.
 
-    ``outside`` holds terms that are not in the lexicon, others than the text's too;
-    it must be a column of its own, as subqueries can't be used inside.
+    ``chosen`` are those of them in the lexicon.  Make it a column of its own first:
+    within this expression Spark would look the terms up without compiled code.
 
     Subsets of level k hold one in 2**k terms of the lexicon.  The level follows
     the number of terms, and the next one is given too, so that texts of
@@ -82,19 +82,16 @@ def fingerprint(every: Column, outside: Column) -> Column:
         return F.struct(text["level"].alias("level"), F.transform(text["wide"], one).alias("wide"), F.transform(
             text["wide"], lambda kept, seed: one(within(kept, seed, text["share"]))).alias("thin"))
 
-    def looked_up(every: Column) -> Column:
-        return F.struct(every.alias("every"), F.array_except(every, outside).alias("chosen"))
-
     def with_others(text: Column) -> Column:
-        size, chosen = F.size(text["every"]), F.size(text["chosen"])
+        size, chosen = F.size(text["every"]), text["known"]
         others = F.filter(F.array_except(text["every"], text["chosen"]), lambda t: F.pmod(
             F.shiftright(t, 32), F.lit(1024)) * size < (2 * size - 6 * chosen) * 1024)
         return F.when(3 * chosen >= size, text["chosen"]).otherwise(F.concat(text["chosen"], others))
 
     # A one-element array between two steps keeps the first from being worked out
     # again for every element of the second.
-    found = F.array(every)
-    for step in (looked_up, with_others, sized, subsets, hashes):
+    found = F.array(F.struct(every.alias("every"), chosen.alias("chosen"), F.size(chosen).alias("known")))
+    for step in (with_others, sized, subsets, hashes):
         found = F.transform(found, step)
     return F.element_at(found, 1)
 

@@ -17,8 +17,11 @@ def marks(docs, *columns, most_share=fingerprints.MOST_SHARE):
         common, rare = fingerprints.outside_lexicon(docs, scratch, most_share)
         rows = docs.withColumn("text_key", fingerprints.text_key(F.col("text"))).join(rare, "text_key", "left")
         rows = rows.withColumn("outside", F.concat(common, F.coalesce("rare", F.array())))
-        return stored(rows.select(*[c for c in docs.columns if c not in columns], *[fingerprints.fingerprint(
-            fingerprints.terms(F.col(c)), F.col("outside")).alias(c) for c in columns]), "marks")
+        for name in columns:
+            rows = rows.withColumn(name, fingerprints.terms(F.col(name)))
+            rows = rows.withColumn("chosen", F.array_except(name, "outside"))
+            rows = rows.withColumn(name, fingerprints.fingerprint(F.col(name), F.col("chosen")))
+        return stored(rows.select(docs.columns), "marks")
 
 
 def test_links_equal_brute_force(spark):
