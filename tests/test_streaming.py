@@ -74,11 +74,13 @@ def test_daily_revenue_matches_batch_without_late_lines(spark, source, star, tmp
     every = (star.fact_lines.groupBy(utc_day(F.col("order_purchase_timestamp")).alias("purchase_date"))
              .agg(F.sum("net_amount").alias("all_rev"), F.count(F.lit(1)).alias("all_n")))
     joined = every.join(got, "purchase_date", "left")
-    # Every counted day lies within the batch result; the stream only drops
-    # lines older than the lateness bound.
-    assert joined.where(F.col("line_count") > F.col("all_n")).count() == 0
-    assert joined.where(F.col("revenue") > F.col("all_rev")).count() == 0
-    assert got.agg(F.sum("line_count")).first()[0] >= 0.9 * star.fact_lines.count()
+    late = joined.where("line_count IS NULL OR line_count < all_n")
+    assert joined.where("line_count > all_n OR revenue > all_rev").count() == 0
+    # The last two thirds of the lines may be late; a line of the first third never is.
+    on_time = spark.read.parquet(files[0]).join(star.fact_lines, ["order_id", "order_item_id"], "left_semi")
+    assert got.agg(F.sum("line_count")).first()[0] >= on_time.distinct().count()
+    assert joined.where("line_count = all_n AND revenue != all_rev").count() == 0
+    assert late.count() < joined.count()
 
 
 def test_order_dedupe_withdraws_contradicted_orders(spark, tmp_folder):
@@ -127,7 +129,7 @@ def test_later_line_corrects_quantity(spark, tmp_folder):
     assert rows == [(1, 2, "20.00"), (2, 2, "20.00")]
 
 
-def test_lines_older_than_the_bound_may_drop(spark, tmp_folder):
+def test_lines_older_than_the_bound_drop(spark, tmp_folder):
     from support import customer, line, order, product
     root = os.path.join(tmp_folder, "raw")
     orders = [order("new", purchase="2018-01-20 10:00:00"), order("old", purchase="2018-01-01 10:00:00"),
@@ -140,5 +142,19 @@ def test_lines_older_than_the_bound_may_drop(spark, tmp_folder):
     _append_lines(spark, incoming, "2", [line("old", 1), line("near", 1)])
     daily_revenue.run_daily_revenue(spark, os.path.join(incoming, "*"), root, work)
     days = {str(r["purchase_date"]): r["line_count"] for r in daily_revenue.daily_totals(spark, work).collect()}
-    assert days["2018-01-20"] == 1 and days["2018-01-18"] == 1
-    assert days.get("2018-01-01", 0) in (0, 1)
+    assert days == {"2018-01-20": 1, "2018-01-18": 1}
+
+
+def test_late_lines_raise_the_quantity_of_lines_in_time(spark, tmp_folder):
+    from support import customer, line, order, product
+    root, incoming, work = (os.path.join(tmp_folder, name) for name in ("raw", "lines", "work"))
+    orders = [order("new", purchase="2018-01-20 10:00:00"), order("old", purchase="2018-01-01 10:00:00"),
+              order("edge", purchase="2018-01-13 10:00:00")]
+    _write_raw(spark, root, dict(orders=orders, customers=[customer("c1")], products=[product("p1")]))
+    _append_lines(spark, incoming, "1", [line("new", 1), line("old", 1)])
+    daily_revenue.run_daily_revenue(spark, os.path.join(incoming, "*"), root, work)
+    # The second line of the old order is late, "edge" is exactly seven days old, and one line is sent again.
+    _append_lines(spark, incoming, "2", [line("old", 2), line("edge", 1), line("old", 1)])
+    daily_revenue.run_daily_revenue(spark, os.path.join(incoming, "*"), root, work)
+    days = {(str(r.purchase_date), str(r.revenue), r.line_count) for r in daily_revenue.daily_totals(spark, work).collect()}
+    assert days == {("2018-01-01", "20.00", 1), ("2018-01-13", "10.00", 1), ("2018-01-20", "10.00", 1)}
