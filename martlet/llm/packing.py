@@ -67,6 +67,12 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_key(np.minimum(spread * (1 << _BITS), (1 << _BITS) - 1), _BITS)
 
 
+def _in_two_bytes(ids: np.ndarray) -> bytes:
+    if len(ids) and ids.max() > 0xFFFF:
+        raise ValueError(f"token id {ids.max()} does not fit in 16 bits; use a smaller vocabulary")
+    return ids.astype("<u2").tobytes()
+
+
 def tokenized(docs: DataFrame, vocabulary_file: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, place on the curve and token ids (unsigned 16-bit) of each document."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,7 +82,7 @@ def tokenized(docs: DataFrame, vocabulary_file: str, end_id: int = END_ID) -> Da
                 rows = batch.iloc[at:at + 500]
                 ids = [np.frombuffer(tokenizer.encode(text) + end, "<u4") for text in rows["text"]]
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "place": curve_keys(ids),
-                                    "ids": [x.astype("<u2").tobytes() for x in ids]})
+                                    "ids": [_in_two_bytes(x) for x in ids]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         tokens, "doc_id long, place long, ids binary")
@@ -96,7 +102,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int = END_ID,
     sequence is full except the last ones of a partition, whose lengths are
     powers of two, so no sequence needs padding.  Null and empty texts consist of
     ``end_id``; rows that repeat a doc_id are packed one by one; an empty table
-    gives no piece.  Vocabularies must stay below 65,536 ids.
+    gives no piece.  An id above 65,535 is an error.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence, waiting, filled = TaskContext.get().partitionId() << 40, [], 0
