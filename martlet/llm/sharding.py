@@ -52,10 +52,14 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     Shards hold nearly equal sums of ``size``; rows of one key share a shard
     unless they exceed it.  Slots number the rows of a shard from 0 without
     gaps.  An empty table gives an empty result; rows that repeat a doc_id count
-    one by one.
+    one by one.  Columns of ``rows`` named ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
-    rows = stored(rows, "sizes")
+    keys = ["doc_id", "size", "key"]
+    kept = [name for name in rows.columns if name not in ("shard", "slot")]
+    # Other columns travel in a struct, where their names can't clash with those used here.
+    others = [name for name in kept if name not in keys]
+    rows = stored(rows.select(*keys, F.struct(F.lit(0).alias("key"), *others).alias("others")), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 1
     least = max(1, total // (shards * _LARGE))
 
@@ -107,7 +111,8 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
         Window.partitionBy("shard").orderBy("stretch")) - F.col("n")).alias("offset"))
     number = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("key", "doc_id"))
     return (ready.withColumn("number", number).join(F.broadcast(offsets), ["shard", "stretch"])
-            .select(*rows.columns, "shard", (F.col("offset") + F.col("number") - 1).alias("slot")))
+            .select(*[name if name in keys else F.col("others")[name].alias(name) for name in kept],
+                    "shard", (F.col("offset") + F.col("number") - 1).alias("slot")))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
