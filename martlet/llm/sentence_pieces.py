@@ -1,83 +1,118 @@
-"""SentencePiece encoding and decoding as relational work.
-
-Words are encoded once each, however often they occur.  All substrings of a word
-up to the longest piece are joined to the table of pieces; the matches are the
-edges of the word's lattice.  A fold over the edges then picks the pieces.  For
-the byte-pair vocabularies supported here it repeats the merges of their
-training order (highest score first, leftmost on ties), as the library does; a
-best path through the lattice would give other pieces.
+"""SentencePiece encoding and decoding as Spark work that moves no text.
+
+Every task encodes the words of its own documents, each distinct word once, so
+nothing is shuffled however often words occur.  All substrings of a word up to the
+longest piece are looked up in the table of pieces; the matches are the edges of the
+word's lattice.  A fold over the edges then picks the pieces.  For the byte-pair
+vocabularies supported here it repeats the merges of their training order (highest
+score first, leftmost on ties), as the library does; a best path through the lattice
+would give other pieces.
 """
 
 from __future__ import annotations
 
+import functools
+import re
+import struct
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from martlet.llm.storage import stored, table
 from martlet.llm.token_ids import tokenizer_file
 
 SPACE = "▁"
 
+# A word has the marked spaces before it; spaces at a text's end are a word of their own.
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-def _processor(model_file: str):
-    import sentencepiece
-
-    return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
+_ONLY_BEGINS = float("inf")  # the turn of text that begins a piece but is none
 
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """piece, id and score of every piece that can match text (one row each)."""
-    model = _processor(model_file)
-    rows = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in range(len(model))
-            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return spark.createDataFrame(rows, "piece string, id int, score double")
 
+def _processor(model_file: str):
+    import sentencepiece
 
-def words_of(text: Column) -> Column:
-    """A text's words, each with the marked spaces before it; none for an empty text."""
-    marked = F.concat(F.lit(SPACE), F.translate(text, " ", SPACE))
-    return F.when(F.length(text) > 0, F.split(marked, f"(?<=[^{SPACE}])(?={SPACE})")).otherwise(F.array())
+    return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
 
-def encoded_words(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
-    """``ids`` of every distinct ``word``.
+class WordLattices(dict):
+    """Piece ids of words, as little-endian 32-bit integers; a word is encoded when first asked for.
 
-    A character without a piece becomes its UTF-8 bytes, whose ids start at
-    ``first_byte``.
+    At most ``remembered`` words of up to 100 characters are kept, so memory stays bounded.
     """
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0] or 1
-    # Vocabularies have a fixed size, so the table of pieces can be broadcast.
-    edges = (words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-             .select("word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(
-                 F.col("start") + longest, F.length("word") + 1))).alias("end"))
-             .withColumn("piece", F.substring(F.col("word"), F.col("start"), F.col("end") - F.col("start")))
-             .join(F.broadcast(pieces), "piece", "left").where("id is not null or end = start + 1"))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.col("score")).alias("turn"), "start", "end", "id"))).alias("edges"))
-
-    def is_part(cuts: Column, edge: Column, parts: int) -> Column:
-        """Whether ``edge`` spans exactly so many neighbouring parts."""
-        at = F.array_position(cuts, edge["start"]).cast("int")
-        return (at > 0) & (F.get(cuts, at + (parts - 1)) == edge["end"])
-
-    def merged(cuts: Column, edge: Column) -> Column:
-        """``cuts`` without the one inside ``edge``, if it joins two parts."""
-        inner = F.get(cuts, F.array_position(cuts, edge["start"]).cast("int"))
-        return F.when(is_part(cuts, edge, 2), F.array_remove(cuts, inner)).otherwise(cuts)
-
-    def ids(edge: Column) -> Column:
-        code = F.hex(F.encode(F.substring(F.col("word"), edge["start"], F.lit(1)), "UTF-8"))
-        count = (F.length(code) / 2).cast("int")
-        as_bytes = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.conv(
-            F.substring(code, i * 2 + 1, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(as_bytes)
-
-    # A piece was trained from two pieces of higher scores, so that one pass by
-    # falling score finds every merge when its turn comes.
-    longer = F.filter("edges", lambda edge: edge["end"] > edge["start"] + 1)
-    cuts = F.aggregate(longer, F.sequence(F.lit(1), F.length("word") + 1), merged)
-    chosen = F.filter("edges", lambda edge: is_part(F.col("cuts"), edge, 1))
-    in_order = F.array_sort(F.transform(chosen, lambda edge: F.struct(edge["start"].alias("start"), ids(edge).alias("ids"))))
-    return lattice.withColumn("cuts", cuts).select("word", F.flatten(in_order["ids"]).alias("ids"))
+
+    def __init__(self, model_file: str, remembered: int = 400_000):
+        super().__init__()
+        model = _processor(model_file)
+        self._remembered = remembered
+        self._first_byte = model.piece_to_id("<0x00>")
+        # Pieces that can match text, and their turns to be merged.
+        self._ids = {model.id_to_piece(i): i for i in range(len(model))
+                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        self._turns = {piece[:end]: _ONLY_BEGINS for piece in self._ids for end in range(2, len(piece))}
+        self._turns |= {piece: -model.get_score(i) for piece, i in self._ids.items()}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._fold(word, self._edges(word))
+        ids = struct.pack(f"<{len(ids)}i", *ids)
+        if len(self) < self._remembered and len(word) <= 100:
+            self[word] = ids
+        return ids
+
+    def _edges(self, word: str) -> list[tuple[float, int, int]]:
+        """(turn, start, end) of every piece of several characters that matches in ``word``."""
+        find, last, edges = self._turns.get, len(word) + 1, []
+        for start in range(last - 2):
+            for end in range(start + 2, last):
+                turn = find(word[start:end])
+                if turn is None:  # no piece begins like this
+                    break
+                if turn != _ONLY_BEGINS:
+                    edges.append((turn, start, end))
+        return edges
+
+    def _fold(self, word: str, edges: list[tuple[float, int, int]]) -> list[int]:
+        """Ids of the parts that are left when each edge in turn has joined the two parts that it spans.
+
+        A piece was trained from two pieces of higher scores, so that one pass by
+        falling score finds every merge when its turn comes.  A character without a
+        piece becomes its UTF-8 bytes.
+        """
+        size = len(word)
+        part_end = [*range(1, size + 1), 0]  # of the part that starts here; 0 inside a part
+        edges.sort()
+        for _, start, end in edges:
+            middle = part_end[start]
+            if middle and middle < end and part_end[middle] == end:
+                part_end[start], part_end[middle] = end, 0
+        ids, start = [], 0
+        while start < size:
+            end = part_end[start]
+            piece = word[start:end]
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids += [self._first_byte + code for code in piece.encode("utf-8")]
+            start = end
+        return ids
+
+
+@functools.cache
+def _shared_lattices(model_file: str) -> WordLattices:
+    """The words of ``model_file``, kept for all tasks of a process."""
+    return WordLattices(model_file)
+
+
+def _without_repeats(texts: DataFrame) -> DataFrame:
+    """Rows (doc_id, text), repeated ones once; only texts that repeat are shuffled."""
+    keyed = texts.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = stored(keyed.groupBy("_row").count().where("count > 1").select("_row"), "repeated")
+    return keyed.join(repeated, "_row", "left_anti").unionByName(
+        keyed.join(repeated, "_row", "left_semi").dropDuplicates(["doc_id", "text"])).drop("_row")
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -85,20 +120,19 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
     Null and empty texts have no ids; fully repeated rows give one row.
     """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                          F.posexplode_outer(words_of(F.col("text"))).alias("at", "word"))
-    # Few bytes but much work: keep as many tasks as there are partitions.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = placed.where("word is not null").select("word").distinct().repartition(parts, "word")
-    known = stored(encoded_words(words, piece_table(spark, model_file),
-                                 _processor(model_file).piece_to_id("<0x00>")), "words")
-    found = placed.join(known, "word", "left").groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("parts"))
-    none = F.array().cast("array<int>")
-    return found.select("doc_id", "text_hash", F.flatten(F.transform(
-        "parts", lambda part: F.coalesce(part["ids"], none))).alias("ids"))
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _shared_lattices(model_file)
+        for batch in batches:
+            found = [b"".join(map(words.__getitem__, _WORD.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
+                     for text in batch.column("text").to_pylist()]
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<i4"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), ids],
+                                             ["doc_id", "text_hash", "ids"])
+
+    texts = _without_repeats(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    hashed = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(encoded, hashed.drop("text").schema.add("ids", ArrayType(IntegerType())))
 
 
 def decoded(ids: Column, model_file: str) -> Column:
