@@ -4,12 +4,12 @@ The components of all vectors are dealt into lists of neighbouring components, s
 a list knows one part of every score.  First each list names its best entries for
 each query; their whole scores give a cutoff that the query's best k surely reach.
 A score of at least the cutoff needs a part of at least the cutoff divided by the
-number of lists, so second each list sends just the entries that reach this.
-Third the scores of these are completed, unless their missing parts cannot
-lift them over the cutoff.
+number of lists, so second each list offers just the entries that reach this.
+Third the scores of these are completed, and those below the cutoff are dropped.
 
-Lists are cut into tiles of rows, and a tile meets a block of queries in one
-matrix product.
+Rows are cut into tiles that hold all lists, and a tile meets a block of queries in
+one matrix product for each list.  Entries are offered and completed inside the tile,
+which passes on only its best k for each query.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _TILE_ROWS = 4096
 _TILE_QUERIES = 1024
 _EVERYTHING = -(1 << 60)  # a cutoff that every score reaches
 
-_LISTS_SCHEMA = "list int, tile int, ids binary, parts binary, width int"
+_TILES_SCHEMA = "tile int, ids binary, parts array<binary>"
 
 
 def whole_numbers(embedding: Column, scale: int = 256) -> Column:
@@ -42,19 +42,17 @@ def _tile(key: str, size: int, count: int) -> Column:
 
 
 def _tiles(rows: DataFrame, size: int, count: int, lists: int) -> DataFrame:
-    """Rows (id, numbers) as matrices, one for each list and about ``size`` rows."""
+    """Rows (id, numbers) as matrices of about ``size`` rows, each cut into lists."""
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         widest = max(map(len, group["numbers"]))
         numbers = np.zeros((len(group), widest), np.int64)
         for at, row in enumerate(group["numbers"]):
             numbers[at, :len(row)] = row
-        ids = group["id"].to_numpy(np.int64).tobytes()
         parts = [np.ascontiguousarray(numbers[:, at::lists]) for at in range(lists)]
-        return pd.DataFrame({"list": range(lists), "tile": group["tile"].iloc[0], "ids": ids,
-                             "parts": [part.tobytes() for part in parts],
-                             "width": [part.shape[1] for part in parts]})
+        return pd.DataFrame({"tile": group["tile"].iloc[0], "ids": group["id"].to_numpy(np.int64).tobytes(),
+                             "parts": [[part.tobytes() for part in parts]]})
 
-    return rows.withColumn("tile", _tile("id", size, count)).groupBy("tile").applyInPandas(pack, _LISTS_SCHEMA)
+    return rows.withColumn("tile", _tile("id", size, count)).groupBy("tile").applyInPandas(pack, _TILES_SCHEMA)
 
 
 def _partial_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -67,31 +65,30 @@ def _partial_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries @ rows.T
 
 
-def _meet(queries: DataFrame, rows: DataFrame, choose, query_count: int, row_count: int) -> DataFrame:
-    """Entries (query, id, part) that ``choose`` takes from each tile's partial scores.
+def _matrices(parts: list[bytes], count: int) -> list[np.ndarray]:
+    return [np.frombuffer(part, np.int64).reshape(count, len(part) // 8 // count) for part in parts]
 
-    Each tile of ``rows`` meets each block of ``queries`` in a task of its own.
+
+def _meet(queries: DataFrame, rows: DataFrame, choose, row_count: int) -> DataFrame:
+    """Entries (query, id, score) that ``choose`` takes from each tile's partial scores.
+
+    Each tile of ``rows`` meets one block of ``queries`` after the other.
     """
-    query_blocks, row_tiles = query_count // _TILE_QUERIES, row_count // _TILE_ROWS
-    left = queries.select("list", F.col("tile").alias("block"), F.col("ids").alias("queries"),
-                          F.col("parts").alias("query_parts"), F.col("width").alias("query_width"), "cutoffs",
-                          F.explode(F.sequence(F.lit(0), F.lit(row_tiles))).alias("tile"))
-    right = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks))))
+    left = queries.select(F.col("ids").alias("queries"), F.col("parts").alias("query_parts"), "cutoffs",
+                          F.explode(F.sequence(F.lit(0), F.lit(row_count // _TILE_ROWS))).alias("tile"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in batch.itertuples():
                 asked, ids = np.frombuffer(at.queries, np.int64), np.frombuffer(at.ids, np.int64)
-                parts = _partial_scores(
-                    np.frombuffer(at.query_parts, np.int64).reshape(len(asked), at.query_width),
-                    np.frombuffer(at.parts, np.int64).reshape(len(ids), at.width))
+                parts = [_partial_scores(*pair) for pair in zip(_matrices(at.query_parts, len(asked)),
+                                                                _matrices(at.parts, len(ids)))]
                 cutoffs = None if at.cutoffs is None else np.frombuffer(at.cutoffs, np.int64)
-                one, two = choose(parts, cutoffs)
-                for start in range(0, len(one), 100_000):
-                    a, b = one[start:start + 100_000], two[start:start + 100_000]
-                    yield pd.DataFrame({"query": asked[a], "id": ids[b], "list": at.list, "part": parts[a, b]})
+                one, two, scores = choose(parts, cutoffs, ids)
+                yield pd.DataFrame({"query": asked[one], "id": ids[two], "score": scores})
 
-    return left.join(right, ["list", "block", "tile"]).mapInPandas(compare, "query long, id long, list int, part long")
+    # Blocks are repeated for every tile, which size estimates miss: never gather them in one place.
+    return left.hint("merge").join(rows, "tile").mapInPandas(compare, "query long, id long, score long")
 
 
 def _best(found: DataFrame, k: int, *keys: str, score: str = "score") -> DataFrame:
@@ -100,11 +97,12 @@ def _best(found: DataFrame, k: int, *keys: str, score: str = "score") -> DataFra
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _whole_scores(pairs: DataFrame, queries: DataFrame, rows: DataFrame) -> DataFrame:
-    """Complete scores of pairs (query, id)."""
-    product = F.expr("aggregate(zip_with(asked, numbers, (x, y) -> coalesce(x * y, 0L)), 0L, (sum, x) -> sum + x)")
-    return (pairs.join(queries.select(F.col("id").alias("query"), F.col("numbers").alias("asked")), "query")
-            .join(rows, "id").select("query", "id", product.alias("score")))
+def _best_of_tile(one: np.ndarray, two: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int):
+    """The ``k`` highest scores of each query among entries (query, row), ties to the smaller id."""
+    order = np.lexsort((ids[two], -scores, one))
+    one, two, scores = one[order], two[order], scores[order]
+    place = np.arange(len(one)) - np.searchsorted(one, one)
+    return one[place < k], two[place < k], scores[place < k]
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = LISTS) -> DataFrame:
@@ -130,45 +128,39 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, lists: int = LI
                                     .where(F.col("copy") <= wanted).drop("copy"), "candidates")
         queries = scratch.stored(rows.where("is_query").groupBy("numbers").agg(F.min("id").alias("id")), "queries")
         query_count, row_count = queries.count(), candidates.count()
-        row_lists = scratch.stored(_tiles(candidates, _TILE_ROWS, row_count, lists), "lists")
-        query_lists = scratch.stored(_tiles(queries.select("id", "numbers"), _TILE_QUERIES, query_count, lists), "asked")
-
-        def first_entries(parts: np.ndarray, _) -> tuple[np.ndarray, np.ndarray]:
-            count = min(wanted, parts.shape[1])
-            best = np.argpartition(-parts, count - 1, axis=1)[:, :count]
-            return np.repeat(np.arange(len(parts)), count), best.ravel()
-
-        named = _meet(query_lists.withColumn("cutoffs", F.lit(None).cast("binary")), row_lists, first_entries,
-                      query_count, row_count)
-        named = _best(named, wanted, "query", "list", score="part").select("query", "id").distinct()
-        lowest = _best(_whole_scores(named, queries, candidates), wanted, "query").groupBy("query").agg(
+        tiles = scratch.stored(_tiles(candidates, _TILE_ROWS, row_count, lists), "tiles")
+        blocks = scratch.stored(_tiles(queries.select("id", "numbers"), _TILE_QUERIES, query_count, lists), "asked")
+
+        def first_entries(parts: list[np.ndarray], _, ids: np.ndarray):
+            named = np.zeros(parts[0].shape, bool)
+            count = min(wanted, len(ids))
+            for part in parts:
+                np.put_along_axis(named, np.argpartition(-part, count - 1, axis=1)[:, :count], True, axis=1)
+            one, two = np.nonzero(named)
+            return _best_of_tile(one, two, sum(part[one, two] for part in parts), ids, wanted)
+
+        named = _meet(blocks.withColumn("cutoffs", F.lit(None).cast("binary")), tiles, first_entries, row_count)
+        cutoffs = _best(named, wanted, "query").groupBy("query").agg(
             F.when(F.count("*") == wanted, F.min("score")).otherwise(_EVERYTHING).alias("cutoff"))
-        cutoffs = scratch.stored(lowest, "cutoffs")
 
         # Each block of queries takes its own cutoffs along.
         def in_order(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
             cutoff = pd.Series(found["cutoff"].to_numpy(), found["query"])
             ids = np.frombuffer(block["ids"].iloc[0], np.int64)
-            return pd.DataFrame({"tile": block["tile"], "cutoffs": [cutoff[ids].to_numpy(np.int64).tobytes()]})
+            return block.assign(cutoffs=[cutoff[ids].to_numpy(np.int64).tobytes()])
 
-        blocks = query_lists.where("list = 0").select("tile", "ids")
-        sent = blocks.groupBy("tile").cogroup(
+        sent = scratch.stored(blocks.groupBy("tile").cogroup(
             cutoffs.withColumn("tile", _tile("query", _TILE_QUERIES, query_count)).groupBy("tile")).applyInPandas(
-            in_order, "tile int, cutoffs binary")
-
-        def sufficient(parts: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return np.nonzero(parts >= -(-cutoffs // lists)[:, None])
-
-        entries = _meet(query_lists.join(sent, "tile"), row_lists, sufficient, query_count, row_count)
-        seen = entries.groupBy("query", "id").agg(F.sum("part").alias("part"), F.count("*").alias("parts")).join(
-            cutoffs, "query")
-        # Each missing part is below its share of the cutoff.
-        hopeful = scratch.stored(seen.where(
-            (F.col("parts") == lists) & (F.col("part") >= F.col("cutoff"))
-            | (F.col("parts") < lists) & (F.col("part") * lists >= F.col("cutoff") * F.col("parts"))), "hopeful")
-        scores = hopeful.where(F.col("parts") == lists).select("query", "id", F.col("part").alias("score")).unionByName(
-            _whole_scores(hopeful.where(F.col("parts") < lists), queries, candidates))
-        best = _best(scores, wanted, "query").select("query", "id", "score")
+            in_order, _TILES_SCHEMA + ", cutoffs binary"), "sent")
+
+        def sufficient(parts: list[np.ndarray], cutoffs: np.ndarray, ids: np.ndarray):
+            share = -(-cutoffs // lists)[:, None]
+            one, two = np.nonzero(np.logical_or.reduce([part >= share for part in parts]))
+            scores = sum(part[one, two] for part in parts)
+            enough = scores >= cutoffs[one]
+            return _best_of_tile(one[enough], two[enough], scores[enough], ids, wanted)
+
+        best = _best(_meet(sent, tiles, sufficient, row_count), wanted, "query").select("query", "id", "score")
         asked = rows.where("is_query").select(F.col("id").alias("query_id"), "numbers").join(
             queries.withColumnRenamed("id", "query"), "numbers").select("query_id", "query")
         found = _best(asked.join(best, "query").where("id != query_id"), k, "query_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm.phrases import collocations, frequent_phrases
 from martlet.llm.prefix_trie import Node, conversation_trie, insert, turn_nodes
-from martlet.llm.topk_search import top_scores, whole_numbers
+from martlet.llm.topk_search import _meet, top_scores, whole_numbers
 
 TURNS = "conv_id long, turn long, role string, text string, depth string"
 
@@ -141,3 +141,11 @@ def test_few_and_odd_vectors(spark):
     found = top_scores(numbers, F.lit(True))
     assert {tuple(x) for x in found.collect()} == {(0, 1, 5, 128 * 256 - 512), (5, 1, 0, 128 * 256 - 512)}
     assert top_scores(numbers.limit(0), F.lit(True)).collect() == []
+
+
+def test_blocks_of_queries_are_not_gathered_in_one_place(spark):
+    # Few and small as stored, but repeated for each of a thousand tiles.
+    blocks = spark.createDataFrame([(0, b"", [b""], None)], "tile int, ids binary, parts array<binary>, cutoffs binary")
+    met = _meet(blocks, blocks.drop("cutoffs"), None, 1000 * 4096)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
