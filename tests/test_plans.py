@@ -27,6 +27,13 @@ def test_pareto_has_no_global_running_window(star):
     assert "windowspecdefinition(revenue" not in text
 
 
+def test_lines_are_dealt_out_by_order_once(spark, data_dir):
+    lines = Star(read_raw_tables(spark, f"{data_dir}/sf0.001")).fact_lines
+    text = lines._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the lines and one of the orders serve copies, join and quantities.
+    assert text.count("Exchange hashpartitioning(order_id") == text.count("Exchange ") - text.count("BroadcastExchange ") == 2
+
+
 def test_top_four_is_a_group_limit(star):
     assert "WindowGroupLimit" in plan(recommend.recommend_top4(star))
 
