@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.calendar import calendar_date_key, utc_day, whole_days_between
 from martlet.functions.money import cents_half_even, percent
-from martlet.functions.text import ascii_fold, is_ascii_digits, title_after_non_letter
+from martlet.functions.text import ascii_fold, is_ascii_digits, long_id, short_id, title_after_non_letter
 
 
 def _one(spark, value, fn, schema="v string"):
@@ -32,6 +32,16 @@ def test_digits_only(spark):
     assert got == [True, False, False, False, False, False]
 
 
+def test_short_ids_are_half_as_long_and_give_the_text_back(spark):
+    # Made-up ids: only the first is one of 32 lower-case hex digits.
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef" * 2 + "\n", "sixteen letters!", "ab", "ção", "", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("short", short_id(F.col("id")))
+    rows = df.select("short", long_id(F.col("short")).alias("back")).collect()
+    assert [r["back"] for r in rows] == ids
+    assert len(rows[0]["short"]) == 16
+    assert len({r["short"] and bytes(r["short"]) for r in rows}) == len(ids)
+
+
 def test_calendar_helpers(spark):
     from support import ts
     df = spark.createDataFrame([(ts("2018-01-01 12:00:00"), ts("2018-01-03 00:00:00")),

@@ -70,3 +70,11 @@ def test_kept_star_is_reused_until_forgotten(spark, data_dir):
     assert star_from_raw(spark, root) is first
     forget_star(spark, root)
     assert star_from_raw(spark, root) is not first
+
+
+def test_lines_move_to_customers_and_products_with_short_ids(spark, data_dir):
+    star = Star(read_raw_tables(spark, f"{data_dir}/sf0.001"))
+    plan = star.lookup_keys(star.fact_lines)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "unhex" in plan and len(joins) >= 5
+    assert "dim_shipping" not in star.__dict__  # its keys need no freight
