@@ -63,20 +63,20 @@ class _Mixture:
     def predict(self) -> None:
         mixed = self.before * np.int32(40503) ^ self.last * np.int32(97787)
         self.context = mixed & np.int32((1 << _CONTEXT_BITS) - 1)
-        self.state2, self.state1 = self.after2[self.context], self.after1[self.last]
+        self.state2, self.state1 = self.after2.take(self.context), self.after1.take(self.last)
         self.guess2, self.guess1 = self.state2 >> 2, self.state1 >> 2
         self.case = (self.state2 & 3) * 4 + (self.state1 & 3)
         share = self.right[:, :2] / self.right.sum(axis=1, keepdims=True)
         weights = (share * ((1 << self.weight_bits) - 3)).astype(np.int32) + 1
         one, two = weights[:, 1], weights[:, 0]
-        self.end2 = (two << self.slot_bits)[self.case]
-        self.end1 = (two + one << self.slot_bits)[self.case]
-        self.weight0 = ((1 << self.weight_bits) - two - one)[self.case]
+        self.end2 = (two << self.slot_bits).take(self.case)
+        self.end1 = (two + one << self.slot_bits).take(self.case)
+        self.weight0 = ((1 << self.weight_bits) - two - one).take(self.case)
 
     def interval(self, ids: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's part of the mixture."""
-        start = self.end1 + self.weight0 * self.start[ids]
-        width = self.weight0 * self.width[ids]
+        start = self.end1 + self.weight0 * self.start.take(ids)
+        width = self.weight0 * self.width.take(ids)
         known = np.flatnonzero(order < 2)
         end2, second = self.end2[known], order[known] == 0
         start[known] = np.where(second, 0, end2)
@@ -91,7 +91,7 @@ class _Mixture:
         """The ids whose parts of the mixture hold the positions, and their orders."""
         order = (position >= self.end2).astype(np.int32) + (position >= self.end1)
         slot = np.clip((position - self.end1) // self.weight0, 0, len(self.id_at) - 1)
-        ids = self.id_at[slot]
+        ids = self.id_at.take(slot)
         known = np.flatnonzero(order < 2)
         ids[known] = np.where(order[known] == 0, self.guess2[known], self.guess1[known])
         return ids, order

@@ -15,8 +15,9 @@ import struct
 import unicodedata
 
 # White space that can belong to one longer piece: beside a line's end, or on
-# both sides of a space.
-_SPACE_RUN = re.compile(r"\s \s|\s\n|\n\s")
+# both sides of a space.  Each case starts with its plain character, for which a
+# search can skip ahead.
+_SPACE_RUN = re.compile(r" (?<=\s )\s|\n(?<=\s\n)|\n\s")
 _CLOSING_MARKS = frozenset(".,;:!?")
 _NOT_ONE_PIECE = "\0"
 
@@ -101,11 +102,11 @@ class WordCachedTokenizer:
 
     def _line_ids(self, line: str) -> bytes:
         first, *words = line.split(" ")
-        found = list(map(self._cache.get, words))
-        if None in found:
-            found = [self._remember(word, word, " ") if ids is None else ids
-                     for word, ids in zip(words, found)]
-        return self._remember("\0" + first, first, "") + b"".join(found)
+        start = self._remember("\0" + first, first, "")
+        try:
+            return start + b"".join(map(self._cache.get, words))
+        except TypeError:  # a word that is not remembered has no ids yet
+            return start + b"".join([self._remember(word, word, " ") for word in words])
 
 
 @functools.cache
