@@ -39,8 +39,11 @@ def outside_lexicon(docs: DataFrame, scratch: Scratch, most_share: float = MOST_
     can be read until ``scratch`` ends.
     """
     texts = docs.select(text_key(F.col("text")).alias("text_key")).distinct().count()
-    found = docs.select(text_key(F.col("text")).alias("text_key"), F.explode(terms(F.col("text"))).alias("term"))
-    counts = found.distinct().groupBy("term").agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key"))
+    # Copies are told apart with all terms of a text in one row, which takes half the room of one row each.
+    once = (docs.select(text_key(F.col("text")).alias("text_key"), terms(F.col("text")).alias("terms"))
+            .groupBy("text_key").agg(F.first("terms").alias("terms")))
+    counts = (once.select("text_key", F.explode("terms").alias("term"))
+              .groupBy("term").agg(F.count("*").alias("texts"), F.min("text_key").alias("text_key")))
     most = max(texts * most_share, 2)
     outside = scratch.stored(counts.where((F.col("texts") == 1) | (F.col("texts") > most)), "outside-lexicon")
     common = outside.where("texts > 1").agg(F.sort_array(F.collect_list("term"))).scalar()

@@ -116,3 +116,19 @@ def test_words_of_one_text_stay_out_of_a_large_lexicon(spark):
     few = spark.createDataFrame([(shared,), (f"{shared} {once}",)], "text string")
     docs = many.withColumn("few", F.lit(False)).union(few.withColumn("few", F.lit(True)))
     assert marks(docs, "text").where("few").select(fingerprints.as_text(F.col("text"))).distinct().count() == 1
+
+
+def test_lexicon_counts_copies_once_without_a_row_for_each_text_and_term(spark, monkeypatch):
+    plans, store = [], Scratch.stored
+    monkeypatch.setattr(Scratch, "stored", lambda self, df, *names: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or store(self, df, *names))
+    docs = spark.createDataFrame([(1, "red green"), (2, "red green"), (3, "red blue"), (4, "red"), (5, None)],
+                                 "doc_id long, text string")
+    with Scratch(spark) as scratch:
+        common, rare = fingerprints.outside_lexicon(docs, scratch, 0.5)
+        words = fingerprints.terms(F.lit("red green blue"))
+        red, green, blue = docs.select(words.alias("w")).first()["w"]
+        assert docs.select(common.alias("c")).first()["c"] == [red]
+        assert sorted(row["rare"] for row in rare.collect()) == sorted([[green], [blue]])
+    grouped = [line for line in plans[0].splitlines() if "Aggregate [" in line]
+    assert not any("text_key" in line.split("]")[0] and "term#" in line.split("]")[0] for line in grouped)
