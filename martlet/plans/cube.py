@@ -1,17 +1,20 @@
 """Sales totals for every combination of attributes, so dashboards need not read the fact.
 
-Lines are reduced to one row per customer and combination first.  An order has
-one day, customer and payment type, so its distinct count follows by adding up;
-only the parent category can vary within it, and sets with and without the
-category therefore start from separate reductions.  Customers are counted anew
-in every set.
+Amounts, lines and orders add up, so they are reduced to one row per finest
+combination before any subtotal is formed.  An order has one day, customer and
+payment type; only the parent category can vary within it, so one of its rows stands
+for it where categories are added up.
+
+Distinct customers do not add up.  Each customer becomes one row with the
+combinations that it bought in, of which there are only so many; every subtotal then
+counts the customer once, without moving customers again for each kind of subtotal.
 """
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.money import sum_money
@@ -19,26 +22,63 @@ from martlet.plans.common import publishing
 from martlet.plans.star import STAR_CTES_SQL
 
 ATTRIBUTES = ("year", "month", "parent_category", "customer_state", "payment_type")
+# Attributes of a line that can differ between the lines of one customer.
+_BOUGHT_IN = ("year", "month", "parent_category", "payment_type")
+_FIGURES = ("line_count", "order_count", "customer_count", "revenue", "profit")
+
+
+def _flag(name: str) -> str:
+    """Column that is 1 where a row adds up over attribute ``name``, else 0."""
+    return f"_all_{name}"
+
+
+def _kept_sets(*others: str) -> list[set[str]]:
+    """The attributes that each kind of subtotal keeps; a month never stays without its year."""
+    return [set().union(*kept) for kept in product(
+        ((), ("year",), ("year", "month")), *[((), (name,)) for name in others])]
+
+
+def _amounts(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every subtotal's lines, orders, revenue and profit."""
+    by_order = lines.repartition("order_id").groupBy("order_id", "customer_key", *_BOUGHT_IN).agg(
+        F.count(F.lit(1)).alias("line_count"), *[sum_money(F.col(x)).alias(x) for x in ("revenue", "profit")])
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("parent_category")) == 1
+    cells = (by_order.withColumn("_first", first.cast("long")).join(customers, "customer_key", "left")
+             .groupBy(*ATTRIBUTES).agg(
+                 F.sum("line_count").alias("line_count"), F.count(F.lit(1)).alias("_in_category"),
+                 F.sum("_first").alias("_orders"), *[sum_money(F.col(x)).alias(x) for x in ("revenue", "profit")]))
+    sets = [[F.col(name) for name in ATTRIBUTES if name in kept]
+            for kept in _kept_sets("parent_category", "customer_state", "payment_type")]
+    orders = F.when(F.grouping("parent_category") == 1, F.sum("_orders")).otherwise(F.sum("_in_category"))
+    return cells.groupingSets(sets, *ATTRIBUTES).agg(
+        *[F.grouping(name).cast("int").alias(_flag(name)) for name in ATTRIBUTES],
+        F.sum("line_count").alias("line_count"), orders.alias("order_count"),
+        F.lit(0).cast("long").alias("customer_count"),
+        *[sum_money(F.col(x)).alias(x) for x in ("revenue", "profit")])
+
+
+def _customer_counts(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every subtotal's number of distinct customers, with no other figure."""
+    bought = (lines.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
+              .agg(F.collect_set(F.struct(*_BOUGHT_IN)).alias("_cells"))
+              .join(customers, "customer_key", "left"))
 
+    def seen(kept: set[str]) -> F.Column:
+        """The customer's distinct combinations of the attributes that are kept."""
+        return F.array_distinct(F.transform("_cells", lambda cell: F.struct(
+            *[F.lit(int(name not in kept)).alias(_flag(name)) for name in _BOUGHT_IN],
+            *[F.when(F.lit(name in kept), cell[name]).alias(name) for name in _BOUGHT_IN])))
 
-def _totals(lines: DataFrame, customers: DataFrame, category: list[str]) -> DataFrame:
-    """One row per set, combination and customer, for all sets that keep ``category``."""
-    fixed = ["customer_key", *category]
-    keys = [*fixed, "year", "month", "payment_type"]
-    figures = [sum_money(F.col(name)).alias(name) for name in ("revenue", "profit")]
-    orders = lines.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("line_count"), *figures)
-    cells = orders.groupBy(*keys).agg(F.sum("line_count").alias("line_count"),
-                                      F.count(F.lit(1)).alias("order_count"), *figures)
-    cells = cells.join(customers, "customer_key", "left")
-    sets = [[*fixed, *days, *state, *payment] for days, state, payment in product(
-        ([], ["year"], ["year", "month"]), ([], ["customer_state"]), ([], ["payment_type"]))]
-    names = [F.when(F.grouping(name) == 1, F.lit(name)) if name != "parent_category" or category
-             else F.lit(name) for name in ATTRIBUTES]
-    totals = cells.groupingSets([[F.col(name) for name in kept] for kept in sets],
-                                *fixed, *[name for name in ATTRIBUTES if name != "parent_category"]).agg(
-        F.concat_ws(",", *names).alias("totalled"), F.sum("line_count").alias("line_count"),
-        F.sum("order_count").alias("order_count"), *figures)
-    return totals if category else totals.withColumn("parent_category", F.lit(None).cast("string"))
+    places = bought.select("customer_state", F.explode(F.flatten(F.array(
+        *[seen(kept) for kept in _kept_sets("parent_category", "payment_type")]))).alias("_place"))
+    counts = places.groupBy("customer_state", "_place").agg(F.count(F.lit(1)).alias("customer_count"))
+    # A customer has one state, so counts add up over states.
+    state = F.explode(F.array(F.struct(F.lit(0).alias("flag"), F.col("customer_state").alias("state")),
+                              F.struct(F.lit(1).alias("flag"), F.lit(None).cast("string").alias("state"))))
+    return counts.select("_place.*", "customer_count", state.alias("_state")).select(
+        "*", F.col("_state.flag").alias(_flag("customer_state")), F.col("_state.state").alias("customer_state"),
+        *[F.lit(0).cast("long").alias(name) for name in ("line_count", "order_count")],
+        *[F.lit(0).cast("decimal(38,2)").alias(name) for name in ("revenue", "profit")]).drop("_state")
 
 
 def sales_cube(star) -> DataFrame:
@@ -54,11 +94,13 @@ def sales_cube(star) -> DataFrame:
              .join(star.dim_category.select("category_key", "parent_category"), "category_key", "left")
              .join(star.dim_payments.select("payment_key", "payment_type"), "payment_key", "left"))
     customers = star.dim_customers.select("customer_key", "customer_state")
-    totals = _totals(lines, customers, ["parent_category"]).unionByName(_totals(lines, customers, []))
-    return totals.groupBy("totalled", *ATTRIBUTES).agg(
-        F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count"),
-        F.count("customer_key").alias("customer_count"),
-        sum_money(F.col("revenue")).alias("revenue"), sum_money(F.col("profit")).alias("profit"))
+    flags = [_flag(name) for name in ATTRIBUTES]
+    figures = _amounts(lines, customers).unionByName(_customer_counts(lines, customers)) \
+        .groupBy(*flags, *ATTRIBUTES).agg(*[F.sum(name).alias(name) for name in _FIGURES])
+    totalled = F.concat_ws(",", *[F.when(F.col(_flag(name)) == 1, F.lit(name)) for name in ATTRIBUTES])
+    return figures.select(
+        totalled.alias("totalled"), *ATTRIBUTES, "line_count", "order_count", "customer_count",
+        *[F.col(name).cast("decimal(38,2)").alias(name) for name in ("revenue", "profit")])
 
 
 sales_cube_job = publishing(sales_cube, "sales_cube")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from martlet.plans import customers, kpis, rankings, recommend, timeseries
+from martlet.plans import cube, customers, kpis, rankings, recommend, timeseries
 from martlet.plans.star import Star
 from martlet.sources.raw import read_raw_tables
 
@@ -38,6 +38,12 @@ def test_top_four_is_a_group_limit(star):
     assert "WindowGroupLimit" in plan(recommend.recommend_top4(star))
 
 
+def test_subtotals_do_not_repeat_customers(star):
+    text = cube.sales_cube(star)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in text.splitlines() if "Expand [" in line]
+    assert expanded and not any("customer_key" in line for line in expanded)
+
+
 def test_calendar_join_is_broadcast(star):
     text = plan(timeseries.monthly_revenue(star))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
