@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from martlet.plans import recommend
 from martlet.plans.next_purchase import recommend_customers
 from martlet.plans.repurchase import repurchase_prediction
 from martlet.plans.star import star_from_raw
@@ -30,6 +31,24 @@ def test_popular_product_with_hand_worked_advice(spark):
     assert any("_place" in text and "base_product" in text for text in plan.splitlines() if "Join Inner" in text)
 
 
+def shop(spark, baskets):
+    """A star in which each customer bought the products of one basket."""
+    names = sorted({p for basket in baskets for p in basket})
+    return star_of(spark, customers=[customer(f"c{c}") for c in range(len(baskets))],
+                   products=[product(f"p{x:02}") for x in names],
+                   orders=[order(f"o{c}", f"c{c}") for c in range(len(baskets))],
+                   lines=[line(f"o{c}", at + 1, f"p{x:02}") for c, basket in enumerate(baskets)
+                          for at, x in enumerate(basket)])
+
+
+def test_tasks_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 2)
+    star = shop(spark, [range(12), range(6, 12)])
+    assert recommend.product_pairs(star).count() == 12 * 11
+    fresh = shop(spark, [range(12), range(6, 12)])
+    assert recommend.pair_scores(fresh).rdd.getNumPartitions() == (12 * 12 + 6 * 6) // 2
+
+
 def returning(star, scores, first, last):
     """Share of pairs of a buyer and a non-buyer that the scores order rightly."""
     lines = star.fact.where("date_key IS NOT NULL").join(star.dim_customers, "customer_key")
