@@ -49,6 +49,13 @@ def test_tasks_grow_with_the_pairs(spark, monkeypatch):
     assert recommend.pair_scores(fresh).rdd.getNumPartitions() == (12 * 12 + 6 * 6) // 2
 
 
+def test_pairs_move_once_to_be_scored_and_ranked(spark):
+    for ranked in (recommend.pair_scores, recommend.recommend_pairs):
+        plan = ranked(shop(spark, [range(3), range(2)]))._jdf.queryExecution().executedPlan().toString()
+        # Both sides of the self join, and the pairs to their base product.
+        assert plan.count("Exchange ") == 3
+
+
 def returning(star, scores, first, last):
     """Share of pairs of a buyer and a non-buyer that the scores order rightly."""
     lines = star.fact.where("date_key IS NOT NULL").join(star.dim_customers, "customer_key")
