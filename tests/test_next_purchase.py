@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from martlet.plans import recommend
+from martlet.plans import next_purchase, recommend
 from martlet.plans.next_purchase import recommend_customers
 from martlet.plans.repurchase import repurchase_prediction
 from martlet.plans.star import star_from_raw
@@ -56,6 +56,16 @@ def test_pairs_move_once_to_be_scored_and_ranked(spark):
         assert plan.count("Exchange ") == 3
 
 
+def test_advice_is_the_same_from_lists_in_short_pieces(spark, monkeypatch):
+    baskets = [range(9), range(4, 14), [0, 13], [2], [5, 11, 12]]
+    whole = sorted(map(tuple, recommend_customers(shop(spark, baskets)).collect()))
+    monkeypatch.setattr(next_purchase, "PIECE", 2)
+    advice = recommend_customers(shop(spark, baskets))
+    assert sorted(map(tuple, advice.collect())) == whole
+    # A purchase asks for pieces of a list, not for each of its places.
+    assert "_partners" in advice._jdf.queryExecution().optimizedPlan().toString()
+
+
 def returning(star, scores, first, last):
     """Share of pairs of a buyer and a non-buyer that the scores order rightly."""
     lines = star.fact.where("date_key IS NOT NULL").join(star.dim_customers, "customer_key")
